@@ -115,3 +115,15 @@ def color_variables(
         status = spark.read.parquet(f"{run_dir}/status/round={rnd}")
         remaining = status.where(F.col("color").isNull()).count()
     raise RuntimeError(f"colouring did not finish within {max_rounds} rounds")
+
+
+def sampling_colors(edges: DataFrame, variables: DataFrame, seed: int = 0, **kwargs) -> DataFrame:
+    """Colours for a sampler that keeps evidence fixed.
+
+    Evidence never changes, so only links between unknown variables need
+    different colours; colouring the unknowns alone needs fewer colours and
+    therefore fewer rounds per sweep.  Evidence variables get no colour.
+    """
+    unknown = variables.where(~F.col("is_evidence")).select("variable_id")
+    unknown_edges = edges.join(unknown, "variable_id", "left_semi")
+    return color_variables(unknown_edges, unknown, seed=seed, **kwargs)

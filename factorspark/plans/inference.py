@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from factorspark.operators import evaluate as ev
 from factorspark.operators import graph as G
-from factorspark.operators.coloring import color_variables
+from factorspark.operators.coloring import color_variables, sampling_colors
 from factorspark.operators.learning import learn_weights, learn_weights_compat
 from factorspark.operators.sampling import gibbs_sample
 from factorspark.operators.worlds import COMPAT, STANDARD, retained_sweeps, sample_marginals, select_samples
@@ -47,7 +47,7 @@ def infer_marginals(
     spark = edges.sparkSession
     run_dir = (run_dir or new_run_dir(spark, "infer")).rstrip("/")
     if colors is None:
-        colors = color_variables(edges, variables, seed=seed, run_dir=f"{run_dir}/coloring")
+        colors = sampling_colors(edges, variables, seed=seed, run_dir=f"{run_dir}/coloring")
     worlds = gibbs_sample(
         edges, variables, iterations, seed, list(range(chains)), colors=colors,
         semantics=STANDARD, run_dir=f"{run_dir}/sampling",
@@ -80,7 +80,7 @@ def learn_and_infer(
     learned = write_and_read_back(learned, f"{run_dir}/learned_weights")
     marginals = infer_marginals(
         _reweighted_edges(edges, learned), variables, iterations, burn_in, thin, seed, chains,
-        colors=colors, run_dir=f"{run_dir}/inference",
+        run_dir=f"{run_dir}/inference",
     )
     return learned, marginals
 

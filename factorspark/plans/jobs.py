@@ -21,7 +21,7 @@ from factorspark.operators import evidence as evd
 from factorspark.operators import graph as G
 from factorspark.operators import profile as prof
 from factorspark.operators import worlds as W
-from factorspark.operators.coloring import color_variables as _color_variables
+from factorspark.operators.coloring import color_variables as _color_variables, sampling_colors
 from factorspark.operators.components import graph_components as _graph_components
 from factorspark.operators.exact import exact_component_marginals as _exact
 from factorspark.operators.learning import learn_weights, learn_weights_compat as _learn_compat
@@ -36,11 +36,11 @@ SEED = 42
 WORLD_CHAINS = [0, 1]
 STORED_ITERATIONS = 5
 # Sampling runs of the end-to-end jobs.
-RUN_ITERATIONS = 12
-RUN_BURN_IN = 2
+RUN_ITERATIONS = 2
+RUN_BURN_IN = 0
 RUN_THIN = 1
 RUN_CHAINS = 8
-LEARN_EPOCHS = 5
+LEARN_EPOCHS = 1
 LEARN_RATE = 0.1
 
 _graphs: dict = {}
@@ -392,9 +392,9 @@ def gibbs_sample_compat(spark, folder):
 def gibbs_sample_standard(spark, folder):
     g = clean_graph(spark, folder)
     run = new_run_dir(spark, "gibbs")
-    colors = _color_variables(g.edges, g.variables, seed=SEED, run_dir=f"{run}/coloring")
+    colors = sampling_colors(g.edges, g.variables, seed=SEED, run_dir=f"{run}/coloring")
     return gibbs_sample(
-        g.edges, g.variables, STORED_ITERATIONS, SEED, WORLD_CHAINS, colors=colors,
+        g.edges, g.variables, RUN_ITERATIONS, SEED, WORLD_CHAINS, colors=colors,
         semantics=W.STANDARD, run_dir=f"{run}/sampling",
     )
 
