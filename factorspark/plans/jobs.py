@@ -473,3 +473,38 @@ def evidence_conflicts(spark, folder):
 
 def late_evidence_report(spark, folder):
     return evd.late_evidence_report(evidence_feed(spark, folder))
+
+
+# --------------------------------------------------------------------------
+# Streams and incremental inference
+# --------------------------------------------------------------------------
+
+def stream_factor_intake(spark, folder):
+    from factorspark.streaming.intake import stream_factor_intake as run
+
+    return run(spark, folder, new_run_dir(spark, "factor-intake"), glob="fg_factors.parquet")
+
+
+def stream_evidence_upsert(spark, folder):
+    from factorspark.streaming.intake import stream_evidence_upsert as run
+
+    variables = clean_graph(spark, folder).variables
+    return run(spark, folder, variables, new_run_dir(spark, "evidence-stream"), glob="fg_evidence_feed.parquet")
+
+
+def stream_sample_marginals(spark, folder):
+    from factorspark.streaming.intake import stream_sample_marginals as run
+
+    sweeps = W.retained_sweeps(STORED_ITERATIONS, 1, 1, W.STANDARD)
+    return run(spark, folder, new_run_dir(spark, "worlds-stream"), sweeps, glob="fg_worlds.parquet")
+
+
+def incremental_inference_after_evidence(spark, folder):
+    from factorspark.plans.incremental import incremental_inference
+
+    g = clean_graph(spark, folder)
+    previous = sample_marginals(spark, folder)
+    return incremental_inference(
+        g.edges, g.variables, evidence_feed(spark, folder), previous,
+        RUN_ITERATIONS, RUN_BURN_IN, RUN_THIN, SEED, RUN_CHAINS,
+    )
