@@ -224,6 +224,7 @@ def clean_factors(
     variables: DataFrame,
     hot_weight_ids: list | None = None,
     hot_variable_ids: list | None = None,
+    stage=None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean factors, their edges and the rejected factor lines with reasons.
 
@@ -277,6 +278,8 @@ def clean_factors(
         .where(F.col("_matched") == F.col("arity"))
         .drop("_matched")
     )
+    if stage is not None:
+        edges = stage(edges)
     factors = weighted.join(edges.select("factor_id").distinct(), "factor_id", "left_semi").select(
         "factor_id", "weight_id", "func", "weight", "args", "edge_count", "arity"
     )
@@ -298,6 +301,21 @@ def clean_factors(
     return factors, edges, rejected
 
 
+def _stage(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Write ``df`` under ``out_dir`` and read it back, or pass it through."""
+    if out_dir is None:
+        return df
+    path = f"{out_dir.rstrip('/')}/{name}"
+    write_results(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+EDGE_COLUMNS = (
+    "factor_id", "position", "variable_id", "positive", "weight_id", "weight",
+    "func", "arity", "edge_count", "is_evidence", "initial_value",
+)
+
+
 def load_factor_graph(
     weights_raw: DataFrame,
     variables_raw: DataFrame,
@@ -309,12 +327,15 @@ def load_factor_graph(
 
     With ``out_dir`` the clean tables and the quarantine are written there
     as Parquet (``weights``, ``variables``, ``factors``, ``edges``,
-    ``quarantine``) and the returned frames read them back, so later jobs
-    start from stored tables instead of re-running the cleaning plan.
+    ``quarantine``, plus the numbered and parsed lines) and the returned
+    frames read them back.  Each intermediate that several outputs share is
+    stored once, so parsing and the large joins run a single time.
     """
     weights, weight_rejects = clean_weights(weights_raw)
     variables, variable_rejects = clean_variables(variables_raw)
-    parsed = number_and_parse(factor_lines)
+    weights = _stage(weights, out_dir, "weights")
+    variables = _stage(variables, out_dir, "variables")
+    parsed = _stage(number_and_parse(factor_lines), out_dir, "parsed_lines")
     hot_kwargs = {} if hot_rows is None else {"min_rows": hot_rows}
     hot_w = find_hot_keys(parsed, "weight_id", **hot_kwargs)
     hot_v = find_hot_keys(
@@ -322,20 +343,11 @@ def load_factor_graph(
         "variable_id",
         **hot_kwargs,
     )
-    factors, edges, factor_rejects = clean_factors(parsed, weights, variables, hot_w, hot_v)
-    edges = edges.select(
-        "factor_id",
-        "position",
-        "variable_id",
-        "positive",
-        "weight_id",
-        "weight",
-        "func",
-        "arity",
-        "edge_count",
-        "is_evidence",
-        "initial_value",
+    factors, edges, factor_rejects = clean_factors(
+        parsed, weights, variables, hot_w, hot_v,
+        stage=lambda e: _stage(e.select(*EDGE_COLUMNS), out_dir, "edges"),
     )
+    factors = _stage(factors, out_dir, "factors")
     quarantine = (
         weights_raw.select("weight_id")
         .join(weight_rejects, "weight_id")
@@ -351,10 +363,8 @@ def load_factor_graph(
             )
         )
     )
-    graph = FactorGraph(weights, variables, factors, edges, quarantine)
-    if out_dir is None:
-        return graph
-    return store_graph(graph, out_dir)
+    quarantine = _stage(quarantine, out_dir, "quarantine")
+    return FactorGraph(weights, variables, factors, edges.select(*EDGE_COLUMNS), quarantine)
 
 
 def store_graph(graph: FactorGraph, out_dir: str) -> FactorGraph:
