@@ -110,7 +110,7 @@ def attach_weights(factors: DataFrame, weights: DataFrame, hot_weight_ids: list
     lines gives ``k`` rows.  Hub rules are served by a broadcast slice.
     """
     w = weights.select("weight_id", "weight")
-    return join_split_hot(factors, w, "weight_id", "inner", hot_weight_ids)
+    return join_split_hot(factors, w, "weight_id", "inner", hot_weight_ids).select(*factors.columns, "weight")
 
 
 def build_edges(weighted_factors: DataFrame, variables: DataFrame, hot_variable_ids: list | None = None) -> DataFrame:
