@@ -1,0 +1,256 @@
+"""Component-local Gibbs sampling for small connected components.
+
+A chromatic sampler pays one Spark round per colour per sweep.  On a
+component that fits comfortably in one task that fixed cost dominates, and
+such components are common: one document with its features, one order with
+its supplier.  Here every component whose world table (variables x chains x
+sweeps) stays under a bound is sampled inside one task: edges and the
+per-(chain, sweep, variable) draws are co-grouped by component id and a NumPy
+loop runs every sweep of every chain.  Components above the bound stay with
+the colour rounds of :mod:`factorspark.operators.sampling`.
+
+The loop is the same chromatic sampler: colours in ascending order, the
+log-linear conditional ``p0 = 1 / (1 + exp(delta))`` and the keyed draws
+computed by Spark, so a component sampled here gets the same worlds as it
+would from the colour rounds.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from factorspark.functions.draws import keyed_uniform
+from factorspark.functions.logic import AND, EQUAL, IMPLY, NOT, OR
+from factorspark.operators.joins import join_split_hot
+
+# A component is sampled locally when variables x chains x (sweeps + 1) stays
+# at or below this many cells (8 bytes each in the task) ...
+DEFAULT_LOCAL_CELLS = 5_000_000
+# ... and its edges stay at or below this many rows.
+DEFAULT_LOCAL_EDGES = 1_000_000
+
+WORLD_SCHEMA = "chain int, sweep int, variable_id long, value double"
+
+# The per-component loop runs on executors; ship this module's code with the
+# job so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def local_components(
+    components: DataFrame,
+    edges: DataFrame,
+    chains: int,
+    iterations: int,
+    hot_variable_ids: list | None = None,
+    max_cells: int = DEFAULT_LOCAL_CELLS,
+    max_edges: int = DEFAULT_LOCAL_EDGES,
+) -> DataFrame:
+    """(variable_id, component_id) of the components small enough for one task.
+
+    ``components`` has (variable_id, component_id).  Sizes are partially
+    aggregated counts per component; the edge count joins edges to their
+    variable's component, splitting hub variables off into a broadcast.
+    """
+    comp = components.select("variable_id", "component_id")
+    n_vars = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("_vars"))
+    n_edges = (
+        join_split_hot(edges.select("variable_id"), comp, "variable_id", "inner", hot_variable_ids)
+        .groupBy("component_id")
+        .agg(F.count(F.lit(1)).alias("_edges"))
+    )
+    small = (
+        n_vars.join(n_edges, "component_id", "left")
+        .where(
+            (F.col("_vars") * F.lit(chains) * F.lit(iterations + 1) <= F.lit(max_cells))
+            & (F.coalesce(F.col("_edges"), F.lit(0)) <= F.lit(max_edges))
+        )
+        .select("component_id")
+    )
+    return comp.join(small, "component_id", "left_semi")
+
+
+def component_cells(
+    first_world: DataFrame, attrs: DataFrame, local: DataFrame, iterations: int, seed: int, chains: list[int]
+) -> DataFrame:
+    """The task input of each component: its first world and every draw.
+
+    Rows (component_id, chain, sweep, variable_id, x, color): at sweep 0 ``x``
+    is the first world's value; at sweeps 1..N it is the keyed uniform draw
+    of a variable that is resampled (not frozen, with a colour).
+    """
+    a = attrs.join(local, "variable_id")
+    zero = first_world.join(a, "variable_id").select(
+        "component_id", "chain", F.lit(0).alias("sweep"), "variable_id", F.col("value").alias("x"), "color"
+    )
+    if iterations < 1:
+        return zero
+    drawn = a.where(~F.col("frozen") & (F.col("color") >= 0)).select(
+        "component_id", "variable_id", "color",
+        F.explode(F.array(*[F.lit(int(c)) for c in chains])).alias("chain"),
+    ).select("*", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("sweep"))
+    draws = drawn.select(
+        "component_id",
+        F.col("chain").cast("int").alias("chain"),
+        F.col("sweep").cast("int").alias("sweep"),
+        "variable_id",
+        keyed_uniform(seed, F.col("chain"), F.col("sweep"), F.col("variable_id")).alias("x"),
+        "color",
+    )
+    return zero.unionByName(draws)
+
+
+def sample_local_components(
+    edges: DataFrame, cells: DataFrame, local: DataFrame, iterations: int,
+    hot_variable_ids: list | None = None,
+) -> DataFrame:
+    """All worlds (chain, sweep, variable_id, value) of the local components."""
+    cols = ["factor_id", "position", "variable_id", "positive", "weight", "func", "arity"]
+    e = join_split_hot(edges.select(*cols), local, "variable_id", "inner", hot_variable_ids)
+
+    def run(edge_rows: pd.DataFrame, cell_rows: pd.DataFrame) -> pd.DataFrame:
+        if cell_rows.empty:
+            return pd.DataFrame({"chain": [], "sweep": [], "variable_id": [], "value": []})
+        return sample_component(edge_rows, cell_rows, iterations)
+
+    # Both sides descend from ``local``; fresh aliases keep the keys apart.
+    e = e.select(F.col("component_id").alias("_group"), *cols)
+    c = cells.select(F.col("component_id").alias("_group"), "chain", "sweep", "variable_id", "x", "color")
+    return e.groupBy("_group").cogroup(c.groupBy("_group")).applyInPandas(run, WORLD_SCHEMA)
+
+
+# --------------------------------------------------------------------------
+# The per-component loop
+# --------------------------------------------------------------------------
+
+def _factor_value(func, n, true_all, true_body, head):
+    """NumPy twin of :func:`factorspark.functions.logic.factor_value` (0 for unknown codes)."""
+    imply = ~((true_body == n - 1) & ~head)
+    out = np.zeros(true_all.shape, dtype=np.int8)
+    out = np.where(func == IMPLY, imply, out)
+    out = np.where(func == OR, true_all > 0, out)
+    out = np.where(func == AND, true_all == n, out)
+    out = np.where(func == EQUAL, (true_all == n) | (true_all == 0), out)
+    out = np.where(func == NOT, true_all == 0, out)
+    return out.astype(np.int64)
+
+
+class _ColourPlan:
+    """Static index arrays for one colour: its factors, edges and (factor, variable) pairs."""
+
+    def __init__(self, members, e_factor, e_var, e_pos, e_positive, f_arity):
+        touched = np.unique(e_factor[members[e_var]])
+        self.pair_var = np.zeros(0, dtype=np.int64)
+        if len(touched) == 0:
+            return
+        sel = np.flatnonzero(np.isin(e_factor, touched))
+        sel = sel[np.argsort(e_factor[sel], kind="stable")]
+        self.edges = sel
+        local_f = np.searchsorted(touched, e_factor[sel])
+        self.starts = np.flatnonzero(np.r_[True, local_f[1:] != local_f[:-1]])
+        self.factors = touched
+        arity = f_arity[touched]
+        pos = e_pos[sel]
+        self.body = pos < arity[local_f] - 1
+        head_mask = pos == arity[local_f] - 1
+        self.head_edge = np.zeros(len(touched), dtype=np.int64)
+        self.head_edge[local_f[head_mask]] = np.flatnonzero(head_mask)
+        # Slots of the resampled variables, grouped by (factor, variable).
+        own = np.flatnonzero(members[e_var[sel]])
+        key_f, key_v = local_f[own], e_var[sel][own]
+        order = np.lexsort((key_f, key_v))
+        own, key_f, key_v = own[order], key_f[order], key_v[order]
+        new_pair = np.r_[True, (key_f[1:] != key_f[:-1]) | (key_v[1:] != key_v[:-1])]
+        self.own = own
+        self.pair_starts = np.flatnonzero(new_pair)
+        self.pair_factor = key_f[self.pair_starts]
+        self.pair_var = key_v[self.pair_starts]
+        positive = e_positive[sel][own]
+        body = self.body[own]
+        is_head = head_mask[own]
+
+        def per_pair(values):
+            return np.add.reduceat(values.astype(np.int64), self.pair_starts)
+
+        self.v_pos = per_pair(positive)
+        self.v_neg = per_pair(~positive)
+        self.v_body_pos = per_pair(body & positive)
+        self.v_body_neg = per_pair(body & ~positive)
+        self.v_is_head = per_pair(is_head) > 0
+        self.head_pos = per_pair(is_head & positive) > 0
+        self.var_starts = np.flatnonzero(np.r_[True, self.pair_var[1:] != self.pair_var[:-1]])
+        self.vars_with_factors = self.pair_var[self.var_starts]
+
+
+def sample_component(edge_rows: pd.DataFrame, cell_rows: pd.DataFrame, iterations: int) -> pd.DataFrame:
+    """Run every sweep of every chain of one component; returns all its worlds."""
+    var_ids = np.unique(cell_rows["variable_id"].to_numpy(np.int64))
+    chain_ids = np.unique(cell_rows["chain"].to_numpy(np.int64))
+    n_v, n_c, n_s = len(var_ids), len(chain_ids), iterations + 1
+    vi = np.searchsorted(var_ids, cell_rows["variable_id"].to_numpy(np.int64))
+    ci = np.searchsorted(chain_ids, cell_rows["chain"].to_numpy(np.int64))
+    si = cell_rows["sweep"].to_numpy(np.int64)
+    grid = np.full((n_s, n_c, n_v), np.nan)
+    grid[si, ci, vi] = cell_rows["x"].to_numpy(np.float64)
+    color = np.full(n_v, -1, dtype=np.int64)
+    color[vi] = cell_rows["color"].to_numpy(np.int64)
+    drawn = ~np.isnan(grid[1, 0, :]) if iterations >= 1 else np.zeros(n_v, dtype=bool)
+
+    f_ids, e_factor = np.unique(edge_rows["factor_id"].to_numpy(np.int64), return_inverse=True)
+    e_var = np.searchsorted(var_ids, edge_rows["variable_id"].to_numpy(np.int64))
+    e_pos = edge_rows["position"].to_numpy(np.int64)
+    e_positive = edge_rows["positive"].to_numpy(bool)
+    n_f = len(f_ids)
+    f_arity = np.zeros(n_f, dtype=np.int64)
+    f_func = np.zeros(n_f, dtype=np.int64)
+    f_weight = np.zeros(n_f, dtype=np.float64)
+    f_arity[e_factor] = edge_rows["arity"].to_numpy(np.int64)
+    f_func[e_factor] = edge_rows["func"].to_numpy(np.int64)
+    f_weight[e_factor] = edge_rows["weight"].to_numpy(np.float64)
+
+    plans = []
+    for c in np.unique(color[drawn & (color >= 0)]):
+        members = drawn & (color == c)
+        plan = _ColourPlan(members, e_factor, e_var, e_pos, e_positive, f_arity) if n_f else None
+        plans.append((np.flatnonzero(members), plan))
+
+    world = grid[0].copy()
+    out = np.empty((n_s, n_c, n_v))
+    out[0] = world
+    for s in range(1, n_s):
+        for members, plan in plans:
+            delta = np.zeros((n_c, len(members)))
+            if plan is not None and len(plan.pair_var):
+                truth = (world[:, e_var[plan.edges]] == 1.0) == e_positive[plan.edges]
+                t = truth.astype(np.int64)
+                true_all = np.add.reduceat(t, plan.starts, axis=1)
+                true_body = np.add.reduceat(t * plan.body, plan.starts, axis=1)
+                head = truth[:, plan.head_edge]
+                v_true = np.add.reduceat(t[:, plan.own], plan.pair_starts, axis=1)
+                v_body_true = np.add.reduceat((t * plan.body)[:, plan.own], plan.pair_starts, axis=1)
+                pf = plan.pair_factor
+                func, n = f_func[plan.factors][pf], f_arity[plan.factors][pf]
+
+                def forced(c):
+                    ta = true_all[:, pf] - v_true + (plan.v_pos if c else plan.v_neg)
+                    tb = true_body[:, pf] - v_body_true + (plan.v_body_pos if c else plan.v_body_neg)
+                    hd = np.where(plan.v_is_head, plan.head_pos == bool(c), head[:, pf])
+                    return _factor_value(func, n, ta, tb, hd)
+
+                contrib = f_weight[plan.factors][pf] * (forced(1) - forced(0))
+                per_var = np.add.reduceat(contrib, plan.var_starts, axis=1)
+                delta[:, np.searchsorted(members, plan.vars_with_factors)] = per_var
+            with np.errstate(over="ignore"):
+                p0 = 1.0 / (1.0 + np.exp(delta))
+            world[:, members] = (grid[s][:, members] > p0).astype(np.float64)
+        out[s] = world
+
+    sweep_col = np.repeat(np.arange(n_s, dtype=np.int32), n_c * n_v)
+    chain_col = np.tile(np.repeat(chain_ids.astype(np.int32), n_v), n_s)
+    var_col = np.tile(var_ids, n_s * n_c)
+    return pd.DataFrame({"chain": chain_col, "sweep": sweep_col, "variable_id": var_col, "value": out.ravel()})
