@@ -6,8 +6,10 @@ such components are common: one document with its features, one order with
 its supplier.  Here every component whose world table (variables x chains x
 sweeps) stays under a bound is sampled inside one task: edges and the
 per-(chain, sweep, variable) draws are co-grouped by component id and a NumPy
-loop runs every sweep of every chain.  Components above the bound stay with
-the colour rounds of :mod:`factorspark.operators.sampling`.
+loop runs every sweep of every chain.  Chains are independent, so a
+component whose chains do not all fit in one task is split into blocks of
+chains, one task per (component, block).  Components too large even for one
+chain stay with the colour rounds of :mod:`factorspark.operators.sampling`.
 
 The loop is the same chromatic sampler: colours in ascending order, the
 log-linear conditional ``p0 = 1 / (1 + exp(delta))`` and the keyed draws
@@ -29,8 +31,8 @@ from factorspark.functions.draws import keyed_uniform
 from factorspark.functions.logic import AND, EQUAL, IMPLY, NOT, OR
 from factorspark.operators.joins import join_split_hot
 
-# A component is sampled locally when variables x chains x (sweeps + 1) stays
-# at or below this many cells (8 bytes each in the task) ...
+# One task holds at most this many cells (variables x chains x (sweeps + 1),
+# 8 bytes each); a component is sampled locally when one chain fits ...
 DEFAULT_LOCAL_CELLS = 5_000_000
 # ... and its edges stay at or below this many rows.
 DEFAULT_LOCAL_EDGES = 1_000_000
@@ -51,11 +53,13 @@ def local_components(
     max_cells: int = DEFAULT_LOCAL_CELLS,
     max_edges: int = DEFAULT_LOCAL_EDGES,
 ) -> DataFrame:
-    """(variable_id, component_id) of the components small enough for one task.
+    """(variable_id, component_id, block_chains) of the components sampled locally.
 
-    ``components`` has (variable_id, component_id).  Sizes are partially
-    aggregated counts per component; the edge count joins edges to their
-    variable's component, splitting hub variables off into a broadcast.
+    ``components`` has (variable_id, component_id).  ``block_chains`` is how
+    many chains of the component one task samples: as many as fit in
+    ``max_cells``.  Sizes are partially aggregated counts per component; the
+    edge count joins edges to their variable's component, splitting hub
+    variables off into a broadcast.
     """
     comp = components.select("variable_id", "component_id")
     n_vars = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("_vars"))
@@ -64,15 +68,13 @@ def local_components(
         .groupBy("component_id")
         .agg(F.count(F.lit(1)).alias("_edges"))
     )
+    per_chain = F.col("_vars") * F.lit(iterations + 1)
     small = (
         n_vars.join(n_edges, "component_id", "left")
-        .where(
-            (F.col("_vars") * F.lit(chains) * F.lit(iterations + 1) <= F.lit(max_cells))
-            & (F.coalesce(F.col("_edges"), F.lit(0)) <= F.lit(max_edges))
-        )
-        .select("component_id")
+        .where((per_chain <= F.lit(max_cells)) & (F.coalesce(F.col("_edges"), F.lit(0)) <= F.lit(max_edges)))
+        .select("component_id", F.least(F.lit(chains), F.floor(F.lit(max_cells) / per_chain)).alias("block_chains"))
     )
-    return comp.join(small, "component_id", "left_semi")
+    return comp.join(small, "component_id").select("variable_id", "component_id", "block_chains")
 
 
 def component_cells(
@@ -80,22 +82,26 @@ def component_cells(
 ) -> DataFrame:
     """The task input of each component: its first world and every draw.
 
-    Rows (component_id, chain, sweep, variable_id, x, color): at sweep 0 ``x``
-    is the first world's value; at sweeps 1..N it is the keyed uniform draw
-    of a variable that is resampled (not frozen, with a colour).
+    Rows (component_id, block, chain, sweep, variable_id, x, color): at
+    sweep 0 ``x`` is the first world's value; at sweeps 1..N it is the keyed
+    uniform draw of a variable that is resampled (not frozen, with a
+    colour).  ``block`` numbers the component's blocks of chains.
     """
+    chain_array = F.array(*[F.lit(int(c)) for c in chains])
+    block = F.floor((F.array_position(chain_array, F.col("chain")) - 1) / F.col("block_chains"))
     a = attrs.join(local, "variable_id")
     zero = first_world.join(a, "variable_id").select(
-        "component_id", "chain", F.lit(0).alias("sweep"), "variable_id", F.col("value").alias("x"), "color"
+        "component_id", block.alias("block"), "chain", F.lit(0).alias("sweep"), "variable_id",
+        F.col("value").alias("x"), "color",
     )
     if iterations < 1:
         return zero
     drawn = a.where(~F.col("frozen") & (F.col("color") >= 0)).select(
-        "component_id", "variable_id", "color",
-        F.explode(F.array(*[F.lit(int(c)) for c in chains])).alias("chain"),
+        "component_id", "variable_id", "color", "block_chains", F.explode(chain_array).alias("chain"),
     ).select("*", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("sweep"))
     draws = drawn.select(
         "component_id",
+        block.alias("block"),
         F.col("chain").cast("int").alias("chain"),
         F.col("sweep").cast("int").alias("sweep"),
         "variable_id",
@@ -106,12 +112,18 @@ def component_cells(
 
 
 def sample_local_components(
-    edges: DataFrame, cells: DataFrame, local: DataFrame, iterations: int,
+    edges: DataFrame, cells: DataFrame, local: DataFrame, iterations: int, n_chains: int,
     hot_variable_ids: list | None = None,
 ) -> DataFrame:
-    """All worlds (chain, sweep, variable_id, value) of the local components."""
+    """All worlds (chain, sweep, variable_id, value) of the local components.
+
+    A component's edges go to each of its blocks of chains.
+    """
     cols = ["factor_id", "position", "variable_id", "positive", "weight", "func", "arity"]
-    e = join_split_hot(edges.select(*cols), local, "variable_id", "inner", hot_variable_ids)
+    n_blocks = F.ceil(F.lit(n_chains) / F.col("block_chains")).cast("int")
+    e = join_split_hot(edges.select(*cols), local, "variable_id", "inner", hot_variable_ids).select(
+        "component_id", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), *cols
+    )
 
     def run(edge_rows: pd.DataFrame, cell_rows: pd.DataFrame) -> pd.DataFrame:
         if cell_rows.empty:
@@ -119,9 +131,16 @@ def sample_local_components(
         return sample_component(edge_rows, cell_rows, iterations)
 
     # Both sides descend from ``local``; fresh aliases keep the keys apart.
-    e = e.select(F.col("component_id").alias("_group"), *cols)
-    c = cells.select(F.col("component_id").alias("_group"), "chain", "sweep", "variable_id", "x", "color")
-    return e.groupBy("_group").cogroup(c.groupBy("_group")).applyInPandas(run, WORLD_SCHEMA)
+    e = e.select(F.col("component_id").alias("_group"), F.col("block").cast("long").alias("_block"), *cols)
+    c = cells.select(
+        F.col("component_id").alias("_group"), F.col("block").cast("long").alias("_block"),
+        "chain", "sweep", "variable_id", "x", "color",
+    )
+    return (
+        e.groupBy("_group", "_block")
+        .cogroup(c.groupBy("_group", "_block"))
+        .applyInPandas(run, WORLD_SCHEMA)
+    )
 
 
 # --------------------------------------------------------------------------
