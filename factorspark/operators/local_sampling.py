@@ -35,7 +35,7 @@ from factorspark.operators.joins import join_split_hot
 # 8 bytes each); a component is sampled locally when one chain fits ...
 DEFAULT_LOCAL_CELLS = 5_000_000
 # ... and its edges stay at or below this many rows.
-DEFAULT_LOCAL_EDGES = 1_000_000
+DEFAULT_LOCAL_EDGES = 4_000_000
 
 WORLD_SCHEMA = "chain int, sweep int, variable_id long, value double"
 

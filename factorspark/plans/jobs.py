@@ -35,11 +35,12 @@ from factorspark.sources.sinks import write_and_read_back
 SEED = 42
 WORLD_CHAINS = [0, 1]
 STORED_ITERATIONS = 5
-# Sampling runs of the end-to-end jobs.
-RUN_ITERATIONS = 2
-RUN_BURN_IN = 0
+# Sampling runs of the end-to-end jobs: 100 chains x 40 retained sweeps give
+# 4,000 retained worlds, enough for marginals within a few hundredths.
+RUN_ITERATIONS = 50
+RUN_BURN_IN = 10
 RUN_THIN = 1
-RUN_CHAINS = 8
+RUN_CHAINS = 100
 LEARN_EPOCHS = 1
 LEARN_RATE = 0.1
 
