@@ -5,16 +5,17 @@ component that fits comfortably in one task that fixed cost dominates, and
 such components are common: one document with its features, one order with
 its supplier.  Here every component whose world table (variables x chains x
 sweeps) stays under a bound is sampled inside one task: edges and the
-per-(chain, sweep, variable) draws are co-grouped by component id and a NumPy
-loop runs every sweep of every chain.  Chains are independent, so a
+first world are co-grouped by component id and a NumPy loop runs every sweep
+of every chain, computing the keyed draws in the task.  Chains are independent, so a
 component whose chains do not all fit in one task is split into blocks of
 chains, one task per (component, block).  Components too large even for one
 chain stay with the colour rounds of :mod:`factorspark.operators.sampling`.
 
 The loop is the same chromatic sampler: colours in ascending order, the
-log-linear conditional ``p0 = 1 / (1 + exp(delta))`` and the keyed draws
-computed by Spark, so a component sampled here gets the same worlds as it
-would from the colour rounds.
+log-linear conditional ``p0 = 1 / (1 + exp(delta))`` and the same keyed MD5
+draws (:func:`factorspark.functions.draws.keyed_uniform_numpy`), so a
+component sampled here gets the same worlds as it would from the colour
+rounds, and no draw crosses the shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorspark.functions.draws import keyed_uniform
+from factorspark.functions import draws as _draws
+from factorspark.functions.draws import keyed_uniform_numpy
 from factorspark.functions.logic import AND, EQUAL, IMPLY, NOT, OR
 from factorspark.operators.joins import join_split_hot
 
@@ -42,6 +44,7 @@ WORLD_SCHEMA = "chain int, sweep int, variable_id long, value double"
 # The per-component loop runs on executors; ship this module's code with the
 # job so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(_draws)
 
 
 def local_components(
@@ -77,42 +80,25 @@ def local_components(
     return comp.join(small, "component_id").select("variable_id", "component_id", "block_chains")
 
 
-def component_cells(
-    first_world: DataFrame, attrs: DataFrame, local: DataFrame, iterations: int, seed: int, chains: list[int]
-) -> DataFrame:
-    """The task input of each component: its first world and every draw.
+def component_cells(first_world: DataFrame, attrs: DataFrame, local: DataFrame, chains: list[int]) -> DataFrame:
+    """The task input of each component: its first world.
 
-    Rows (component_id, block, chain, sweep, variable_id, x, color): at
-    sweep 0 ``x`` is the first world's value; at sweeps 1..N it is the keyed
-    uniform draw of a variable that is resampled (not frozen, with a
-    colour).  ``block`` numbers the component's blocks of chains.
+    Rows (component_id, block, chain, variable_id, x, color, drawn): ``x`` is
+    the first world's value and ``drawn`` marks variables that are resampled
+    (not frozen, with a colour).  ``block`` numbers the component's blocks of
+    chains.
     """
     chain_array = F.array(*[F.lit(int(c)) for c in chains])
     block = F.floor((F.array_position(chain_array, F.col("chain")) - 1) / F.col("block_chains"))
     a = attrs.join(local, "variable_id")
-    zero = first_world.join(a, "variable_id").select(
-        "component_id", block.alias("block"), "chain", F.lit(0).alias("sweep"), "variable_id",
-        F.col("value").alias("x"), "color",
-    )
-    if iterations < 1:
-        return zero
-    drawn = a.where(~F.col("frozen") & (F.col("color") >= 0)).select(
-        "component_id", "variable_id", "color", "block_chains", F.explode(chain_array).alias("chain"),
-    ).select("*", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("sweep"))
-    draws = drawn.select(
-        "component_id",
-        block.alias("block"),
-        F.col("chain").cast("int").alias("chain"),
-        F.col("sweep").cast("int").alias("sweep"),
-        "variable_id",
-        keyed_uniform(seed, F.col("chain"), F.col("sweep"), F.col("variable_id")).alias("x"),
-        "color",
+    return first_world.join(a, "variable_id").select(
+        "component_id", block.alias("block"), "chain", "variable_id", F.col("value").alias("x"), "color",
+        (~F.col("frozen") & (F.col("color") >= 0)).alias("drawn"),
     )
-    return zero.unionByName(draws)
 
 
 def sample_local_components(
-    edges: DataFrame, cells: DataFrame, local: DataFrame, iterations: int, n_chains: int,
+    edges: DataFrame, cells: DataFrame, local: DataFrame, iterations: int, seed: int, n_chains: int,
     hot_variable_ids: list | None = None,
 ) -> DataFrame:
     """All worlds (chain, sweep, variable_id, value) of the local components.
@@ -128,13 +114,13 @@ def sample_local_components(
     def run(edge_rows: pd.DataFrame, cell_rows: pd.DataFrame) -> pd.DataFrame:
         if cell_rows.empty:
             return pd.DataFrame({"chain": [], "sweep": [], "variable_id": [], "value": []})
-        return sample_component(edge_rows, cell_rows, iterations)
+        return sample_component(edge_rows, cell_rows, iterations, seed)
 
     # Both sides descend from ``local``; fresh aliases keep the keys apart.
     e = e.select(F.col("component_id").alias("_group"), F.col("block").cast("long").alias("_block"), *cols)
     c = cells.select(
         F.col("component_id").alias("_group"), F.col("block").cast("long").alias("_block"),
-        "chain", "sweep", "variable_id", "x", "color",
+        "chain", "variable_id", "x", "color", "drawn",
     )
     return (
         e.groupBy("_group", "_block")
@@ -206,19 +192,19 @@ class _ColourPlan:
         self.vars_with_factors = self.pair_var[self.var_starts]
 
 
-def sample_component(edge_rows: pd.DataFrame, cell_rows: pd.DataFrame, iterations: int) -> pd.DataFrame:
+def sample_component(edge_rows: pd.DataFrame, cell_rows: pd.DataFrame, iterations: int, seed: int) -> pd.DataFrame:
     """Run every sweep of every chain of one component; returns all its worlds."""
     var_ids = np.unique(cell_rows["variable_id"].to_numpy(np.int64))
     chain_ids = np.unique(cell_rows["chain"].to_numpy(np.int64))
     n_v, n_c, n_s = len(var_ids), len(chain_ids), iterations + 1
     vi = np.searchsorted(var_ids, cell_rows["variable_id"].to_numpy(np.int64))
     ci = np.searchsorted(chain_ids, cell_rows["chain"].to_numpy(np.int64))
-    si = cell_rows["sweep"].to_numpy(np.int64)
-    grid = np.full((n_s, n_c, n_v), np.nan)
-    grid[si, ci, vi] = cell_rows["x"].to_numpy(np.float64)
+    world = np.zeros((n_c, n_v))
+    world[ci, vi] = cell_rows["x"].to_numpy(np.float64)
     color = np.full(n_v, -1, dtype=np.int64)
     color[vi] = cell_rows["color"].to_numpy(np.int64)
-    drawn = ~np.isnan(grid[1, 0, :]) if iterations >= 1 else np.zeros(n_v, dtype=bool)
+    drawn = np.zeros(n_v, dtype=bool)
+    drawn[vi] = cell_rows["drawn"].to_numpy(bool)
 
     f_ids, e_factor = np.unique(edge_rows["factor_id"].to_numpy(np.int64), return_inverse=True)
     e_var = np.searchsorted(var_ids, edge_rows["variable_id"].to_numpy(np.int64))
@@ -238,10 +224,12 @@ def sample_component(edge_rows: pd.DataFrame, cell_rows: pd.DataFrame, iteration
         plan = _ColourPlan(members, e_factor, e_var, e_pos, e_positive, f_arity) if n_f else None
         plans.append((np.flatnonzero(members), plan))
 
-    world = grid[0].copy()
     out = np.empty((n_s, n_c, n_v))
     out[0] = world
+    drawn_ids = np.flatnonzero(drawn)
     for s in range(1, n_s):
+        u = np.empty((n_c, n_v))
+        u[:, drawn_ids] = keyed_uniform_numpy(seed, chain_ids[:, None], s, var_ids[None, drawn_ids])
         for members, plan in plans:
             delta = np.zeros((n_c, len(members)))
             if plan is not None and len(plan.pair_var):
@@ -266,7 +254,7 @@ def sample_component(edge_rows: pd.DataFrame, cell_rows: pd.DataFrame, iteration
                 delta[:, np.searchsorted(members, plan.vars_with_factors)] = per_var
             with np.errstate(over="ignore"):
                 p0 = 1.0 / (1.0 + np.exp(delta))
-            world[:, members] = (grid[s][:, members] > p0).astype(np.float64)
+            world[:, members] = (u[:, members] > p0).astype(np.float64)
         out[s] = world
 
     sweep_col = np.repeat(np.arange(n_s, dtype=np.int32), n_c * n_v)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from factorspark.functions.draws import keyed_uniform
+from factorspark.functions.draws import keyed_uniform, keyed_uniform_numpy
 from factorspark.operators import graph as G
 
 
@@ -70,3 +71,14 @@ def test_factor_ids_ignore_input_order(spark):
     assert got_a == got_b
     # The all-null line sorts first.
     assert min(got_a, key=lambda t: t[1])[0] == (None, None, None, None, None)
+
+
+def test_numpy_draws_equal_spark_draws(spark):
+    keys = [(0, 0, 0), (1, 2, 3), (3, 99, -1), (7, 12, 9223372036854775807), (5, 0, -9223372036854775808),
+            (2, 5, 1234567890123)]
+    df = spark.createDataFrame(keys, "chain int, sweep int, variable_id long")
+    for seed in (42, -3):
+        want = [r["u"] for r in df.select(keyed_uniform(seed, F.col("chain"), F.col("sweep"),
+                                                        F.col("variable_id")).alias("u")).collect()]
+        c, s, v = (np.array(col, dtype=np.int64) for col in zip(*keys))
+        assert keyed_uniform_numpy(seed, c, s, v).tolist() == want
