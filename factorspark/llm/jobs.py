@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorspark.llm import mixing, url_filter
+from factorspark.llm import bpe, mixing, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,15 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of every page's address, by written rules and mined associations."""
     return url_filter.judge_urls(table(spark, folder, "pages"))
+
+
+def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, with digests of its ids and of their decoded text."""
+    vocabulary = bpe.read_vocabulary()
+    encoded = bpe.encode_documents(table(spark, folder, "documents"), vocabulary)
+    return bpe.decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
