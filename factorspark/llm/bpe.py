@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from factorspark.llm.words import pieces, split_words
+from factorspark.llm.workers import map_batches
 
 #: Distinct words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
@@ -248,9 +249,9 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     columns other than doc_id and text are ignored.  The vocabulary's special
     tokens count as such where a text spells them.
     """
-    return docs.select("doc_id", "text").mapInArrow(lambda rows: encode_batches(rows, vocabulary), ENCODED)
+    return map_batches(docs.select("doc_id", "text"), lambda rows: encode_batches(rows, vocabulary), ENCODED)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add column ``decoded`` to rows of doc_id and token_ids; null lists give null texts."""
-    return encoded.select("doc_id", "token_ids").mapInArrow(lambda rows: decode_batches(rows, vocabulary), DECODED)
+    return map_batches(encoded.select("doc_id", "token_ids"), lambda rows: decode_batches(rows, vocabulary), DECODED)
