@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorspark.llm import bpe, mixing, url_filter
+from factorspark.llm import bpe, mixing, toxicity, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +32,17 @@ def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def id_fold(doc_id: str, folds: int) -> Column:
+    """Which of ``folds`` parts a document belongs to, by the checksum of its id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    docs, held_out = table(spark, folder, "documents"), id_fold("doc_id", 3) == 1
+    model = toxicity.learn_toxicity(docs, table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
