@@ -29,7 +29,7 @@ from factorspark.llm.words import pieces, split_words
 from factorspark.llm.workers import map_batches
 
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 END = "</w>"
 ENCODED = "doc_id bigint, token_ids array<int>"
 DECODED = "doc_id bigint, token_ids array<int>, decoded string"
@@ -100,7 +100,7 @@ class Vocabulary:
     def forget(self) -> None:
         self.slots: dict[int, int] = {}
         self.ids = np.zeros(1 << 16, dtype=np.int32)
-        self.ends = [0]
+        self.ends = np.zeros(1, dtype=np.int64)
         self.pairs.clear()
         self.encoded.clear()
 
@@ -192,12 +192,12 @@ class Vocabulary:
                 slot = self.slots[key] = len(self.slots)
             slots[k] = slot
         if new:
-            start = self.ends[-1]
+            start = int(self.ends[-1])
             ends = start + np.cumsum([len(x) for x in new])
             if ends[-1] > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), int(ends[-1])), np.int32)])
             self.ids[start : ends[-1]] = [i for x in new for i in x]
-            self.ends += ends.tolist()
+            self.ends = np.concatenate([self.ends, ends])
         return slots[places]
 
 
@@ -213,7 +213,7 @@ def encode_batches(batches: Iterator[pa.RecordBatch], content: str) -> Iterator[
         for piece in pieces(batch):
             words = split_words(piece.column("text"))
             slots = vocabulary.slots_of(words)
-            ids, lengths = gather(vocabulary.ids, np.asarray(vocabulary.ends), slots)
+            ids, lengths = gather(vocabulary.ids, vocabulary.ends, slots)
             ends = np.concatenate([[0], np.cumsum(lengths)])[words.offsets]
             lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids))
             yield pa.record_batch({"doc_id": piece.column("doc_id"), "token_ids": lists})
@@ -255,3 +255,12 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add column ``decoded`` to rows of doc_id and token_ids; null lists give null texts."""
     return map_batches(encoded.select("doc_id", "token_ids"), lambda rows: decode_batches(rows, vocabulary), DECODED)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``decode_documents(encode_documents(docs))`` in one pass through the workers."""
+    return map_batches(
+        docs.select("doc_id", "text"),
+        lambda rows: decode_batches(encode_batches(rows, vocabulary), vocabulary),
+        DECODED,
+    )

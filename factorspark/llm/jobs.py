@@ -24,9 +24,7 @@ def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of their decoded text."""
-    vocabulary = bpe.read_vocabulary()
-    encoded = bpe.encode_documents(table(spark, folder, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    return bpe.encode_and_decode(table(spark, folder, "documents"), bpe.read_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
