@@ -30,6 +30,7 @@ from factorspark.llm.workers import map_batches
 
 #: Distinct words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 500_000
 END = "</w>"
 ENCODED = "doc_id bigint, token_ids array<int>"
 DECODED = "doc_id bigint, token_ids array<int>, decoded string"
@@ -101,8 +102,9 @@ class Vocabulary:
         self.slots: dict[int, int] = {}
         self.ids = np.zeros(1 << 16, dtype=np.int32)
         self.ends = np.zeros(1, dtype=np.int64)
-        self.pairs.clear()
         self.encoded.clear()
+        if len(self.pairs) > REMEMBERED_PAIRS:
+            self.pairs.clear()
 
     def apart(self, left: int, right: int) -> bool:
         """Whether the merge rules leave ``left`` and ``right`` as neighbours.
@@ -128,7 +130,8 @@ class Vocabulary:
 
     def encode_part(self, part: str) -> list[int]:
         """Token ids of one lower-cased run of letters, signs or a digit."""
-        word = "".join([self.letters[b] for b in part.encode()]) + " "
+        word = part if part.isascii() and part.isprintable() else "".join([self.letters[b] for b in part.encode()])
+        word += " "  # printable ASCII stands for itself
         longest = [None] * (len(word) + 1)
         for end, (token, back) in self.automaton.iter(word):
             longest[end - back] = token  # longer matches from one place end later
@@ -159,8 +162,16 @@ class Vocabulary:
                 token = longest[at]
         return path
 
+    def part_ids(self, part: str) -> list[int]:
+        known = self.encoded.get(part)
+        if known is None:
+            known = self.encoded[part] = self.encode_part(part)
+        return known
+
     def encode_word(self, word: str) -> list[int]:
         """Token ids of a text without ASCII spaces."""
+        if word.isascii() and word.isalpha():
+            return self.part_ids(word.lower())
         ids: list[int] = []
         at = 0
         for found in [*self.find_special.finditer(word), None]:
@@ -168,10 +179,7 @@ class Vocabulary:
             # Capital sigma is lower-cased alike at a word's end and inside it.
             plain = unicodedata.normalize("NFC", plain).replace("Σ", "σ").lower()
             for part in self.find_parts.findall(plain):
-                known = self.encoded.get(part)
-                if known is None:
-                    known = self.encoded[part] = self.encode_part(part)
-                ids += known
+                ids += self.part_ids(part)
             if found:
                 ids.append(self.special[found.group()])
                 at = found.end()
