@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorspark.llm import bpe, mixing, toxicity, url_filter
+from factorspark.llm import bpe, mixing, neardup, toxicity, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return neardup.near_duplicates(table(spark, folder, "documents"), size=3, least=0.85)
