@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorspark.llm import bpe, mixing, neardup, toxicity, url_filter
+from factorspark.llm import bpe, mixing, neardup, passages, toxicity, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,11 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return neardup.near_duplicates(table(spark, folder, "documents"), size=3, least=0.85)
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat an earlier one's, and a digest of the words left."""
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return passages.cut_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce(words, F.lit("")), 256).alias("kept_sha256")
+    )
