@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorspark.llm import bpe, mixing, neardup, passages, toxicity, url_filter
+from factorspark.llm import ann, bpe, mixing, neardup, ngram, passages, toxicity, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,19 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return passages.cut_repeats(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.coalesce(words, F.lit("")), 256).alias("kept_sha256")
     )
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every text under a model counted from four fifths of the documents."""
+    docs, held_out = table(spark, folder, "documents"), id_fold("doc_id", 5) == 1
+    model = ngram.train(docs.where(~held_out))
+    return ngram.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score", "perplexity",
+    )
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    rows = table(spark, folder, "embeddings")
+    return ann.nearest(rows, rows.where("vec_id % 100 = 0"))
