@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorspark.llm import ann, bpe, mixing, neardup, ngram, passages, toxicity, url_filter
+from factorspark.llm import ann, bpe, mixing, neardup, ngram, passages, toxicity, url_filter, vector_groups
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     rows = table(spark, folder, "embeddings")
     return ann.nearest(rows, rows.where("vec_id % 100 = 0"))
+
+
+def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with equal label and a cosine of 0.98 or more."""
+    return vector_groups.group_vectors(table(spark, folder, "embeddings"))

@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from factorspark.llm.storage import stored
 from factorspark.llm.words import mix, pieces, shingle_hashes, split_words
-from factorspark.llm.workers import map_batches
+from factorspark.llm.workers import map_batches, map_groups
 from factorspark.operators.components import connected_components
-from factorspark.session import shuffle_partitions
 
 #: 20 bands of 5 bins find a pair of similarity 0.85 but for 1 in 100,000, one of 0.8 but for 1 in 2,700.
 BINS, BAND = 100, 5
@@ -169,30 +168,6 @@ class _Group:
         return 100 * both >= round(100 * self.least) * (self.sizes[i] + self.sizes[j] - both)
 
 
-def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Links inside each run of rows with equal (key, a, b)."""
-    waiting: list[pa.RecordBatch] = []
-
-    def finish() -> pa.RecordBatch:
-        pairs = list(_Group(pa.Table.from_batches(waiting).combine_chunks(), least).links())
-        waiting.clear()
-        return pa.record_batch({
-            "src": pa.array([a for a, _ in pairs], pa.int64()), "dst": pa.array([b for _, b in pairs], pa.int64()),
-        })
-
-    last = None
-    for batch in batches:
-        keys = np.column_stack([np.asarray(batch.column(c)).astype(np.int64) for c in ("key", "a", "b")])
-        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-        for start, stop in zip(starts, starts[1:]):
-            if waiting and tuple(keys[start]) != last:
-                yield finish()
-            last = tuple(keys[start])
-            waiting.append(batch.slice(start, stop - start))
-    if waiting:
-        yield finish()
-
-
 def similar_links(docs: DataFrame, classes: DataFrame, size: int, least: float) -> DataFrame:
     """(src, dst) links between classes, each confirmed on the full sets."""
     tasks = _buckets(classes).withColumnRenamed("doc_id", "_id")
@@ -216,10 +191,14 @@ def similar_links(docs: DataFrame, classes: DataFrame, size: int, least: float)
         docs.select("doc_id", "text").join(tasks, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "tasks"),
         dealt, "key bigint, a int, b int, block int, doc_id bigint, shingles binary",
     )
-    return map_batches(
-        met.repartition(shuffle_partitions(docs.sparkSession), "key", "a", "b").sortWithinPartitions("key", "a", "b"),
-        lambda batches: _compare(batches, least), "src bigint, dst bigint",
-    )
+
+    def compared(group: pa.Table) -> pa.RecordBatch:
+        pairs = list(_Group(group, least).links())
+        return pa.record_batch({
+            "src": pa.array([a for a, _ in pairs], pa.int64()), "dst": pa.array([b for _, b in pairs], pa.int64()),
+        })
+
+    return map_groups(met, ("key", "a", "b"), compared, "src bigint, dst bigint")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame:

@@ -7,11 +7,13 @@ import tempfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 import factorspark
+from factorspark.session import shuffle_partitions
 
 _archives: dict[str, tempfile.TemporaryDirectory] = {}
 
@@ -33,3 +35,32 @@ def map_batches(
     """``df.mapInArrow`` with this library at hand in the workers."""
     send_library(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def key_runs(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
+    """The rows of each run of equal integer keys, as a table; the rows have to come sorted."""
+    waiting: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        values = np.column_stack([np.asarray(batch.column(k)).astype(np.int64) for k in keys])
+        starts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist(), len(values)]
+        for start, stop in zip(starts, starts[1:]):
+            if stop > start:
+                if waiting and tuple(values[start]) != last:
+                    yield pa.Table.from_batches(waiting).combine_chunks()
+                    waiting = []
+                last = tuple(values[start])
+                waiting.append(batch.slice(start, stop - start))
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def map_groups(
+    df: DataFrame, keys: tuple[str, ...], function: Callable[[pa.Table], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply ``function`` to the rows of every distinct combination of integer keys.
+
+    Cheaper than a grouped apply where most groups have a few rows.
+    """
+    dealt = df.repartition(shuffle_partitions(df.sparkSession), *keys).sortWithinPartitions(*keys)
+    return map_batches(dealt, lambda batches: map(function, key_runs(batches, keys)), schema)
