@@ -100,7 +100,7 @@ def _indexed_windows(docs: DataFrame, size: int) -> DataFrame:
 
 
 def find_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text) with two more columns.
+    """The rows of ``docs`` (doc_id, text, rest) with two more columns.
 
     ``places`` has the windows, by the number of their first word, that start
     in an earlier document too; ``copied`` says that an earlier document has
@@ -108,7 +108,8 @@ def find_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """
     parts = shuffle_partitions(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    keyed = texts.repartition(parts, "doc_id")  # read by both joins below, dealt out once
+    # Both joins below read all columns of this, so that it is dealt out once.
+    keyed = docs.repartition(parts, "doc_id")
     anchors = _anchors(texts, size)
     several = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = (
@@ -123,7 +124,7 @@ def find_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     )
     originals = shared.join(copies, F.col("_id") == F.col("_copy"), "left_anti")
     windows = _indexed_windows(
-        keyed.join(originals, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "shared"), size
+        keyed.join(originals, F.col("doc_id") == F.col("_id"), "left").select(*docs.columns, "shared"), size
     )
     index = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     repeats = (
@@ -134,7 +135,7 @@ def find_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     return (
         keyed.join(repeats, F.col("doc_id") == F.col("_id"), "left")
         .join(copies, F.col("doc_id") == F.col("_copy"), "left")
-        .select("doc_id", "text", "places", F.col("_copy").isNotNull().alias("copied"))
+        .select(*docs.columns, "places", F.col("_copy").isNotNull().alias("copied"))
     )
 
 
@@ -153,44 +154,55 @@ def covered_words(words: Words, piece: pa.RecordBatch, size: int) -> np.ndarray:
     return np.cumsum(change)[: offsets[-1]] > 0
 
 
+def cut_piece(piece: pa.RecordBatch, size: int) -> dict[str, pa.Array]:
+    """Cut the factors out of a few texts; see ``cut_repeats`` for what it returns."""
+    words = split_words(piece.column("text"))
+    gone, offsets = covered_words(words, piece, size), words.offsets.tolist()
+    removed = np.concatenate([[0], np.cumsum(gone)])
+    texts, spans = piece.column("text").to_pylist(), []
+    for i, (a, b) in enumerate(zip(offsets, offsets[1:])):
+        edges = np.zeros((0, 2), dtype=np.int64)
+        if removed[b] > removed[a]:
+            edges = np.flatnonzero(np.diff(gone[a:b].astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+            kept, at = [], words.starts[a]
+            for start, end in edges + a:
+                kept.append(words.data[at : words.starts[start]])
+                at = words.starts[end] if end < b else words.ends[b - 1]
+            kept.append(words.data[at : words.ends[b - 1]])
+            texts[i] = b"".join(k.tobytes() for k in kept).decode()
+        spans.append([{"start": int(start), "end": int(end)} for start, end in edges])
+    return {
+        "n_words": pa.array(words.counts.astype(np.int64)),
+        "n_removed": pa.array(np.diff(removed[offsets]).astype(np.int64)),
+        "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+        "text": pa.array(texts, pa.string()),
+    }
+
+
 def cut_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """Remove every word of a window that an earlier document has too.
 
-    ``docs`` needs doc_id and text; other columns are ignored.  A document is
-    earlier if its doc_id is smaller; windows are judged on the texts as given.
-    Returns doc_id, n_words, n_removed, spans (the factors cut, from word
-    ``start`` to before word ``end``) and text: what is left, with the white
-    space that followed each kept word.  Texts of fewer than ``size`` words
-    stay whole, null texts stay null, and repeated rows are treated alike.
+    ``docs`` needs doc_id and text.  A document is earlier if its doc_id is
+    smaller; windows are judged on the texts as given.  Returns doc_id,
+    n_words, n_removed, spans (the factors cut, from word ``start`` to before
+    word ``end``), text (what is left, with the white space that followed each
+    kept word) and rest, a struct of the other columns of ``docs``.  Texts of
+    fewer than ``size`` words stay whole, null texts stay null, and repeated
+    rows are treated alike.
     """
+    others = [docs[c] for c in docs.columns if c not in ("doc_id", "text")]
+    rest = F.struct(*others, F.lit(0).alias("_")).alias("rest")
+    packed = docs.select("doc_id", "text", rest)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
-                words = split_words(piece.column("text"))
-                gone, offsets = covered_words(words, piece, size), words.offsets.tolist()
-                removed = np.concatenate([[0], np.cumsum(gone)])
-                texts, spans = piece.column("text").to_pylist(), []
-                for i, (a, b) in enumerate(zip(offsets, offsets[1:])):
-                    spans.append([])
-                    if removed[b] > removed[a]:
-                        edges = np.flatnonzero(np.diff(gone[a:b].astype(np.int8), prepend=0, append=0))
-                        spans[i] = [{"start": int(s), "end": int(e)} for s, e in edges.reshape(-1, 2)]
-                        kept, at = [], words.starts[a]
-                        for s, e in [(s + a, e + a) for s, e in edges.reshape(-1, 2)]:
-                            kept.append(words.data[at : words.starts[s]])
-                            at = words.starts[e] if e < b else words.ends[b - 1]
-                        kept.append(words.data[at : words.ends[b - 1]])
-                        texts[i] = b"".join(k.tobytes() for k in kept).decode()
-                counts = np.diff(removed[offsets])
                 yield pa.record_batch({
-                    "doc_id": piece.column("doc_id"), "n_words": pa.array(words.counts.astype(np.int64)),
-                    "n_removed": pa.array(counts.astype(np.int64)),
-                    "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                    "text": pa.array(texts, pa.string()),
+                    "doc_id": piece.column("doc_id"), **cut_piece(piece, size), "rest": piece.column("rest"),
                 })
 
+    kind = packed.schema["rest"].dataType.simpleString()
     return map_batches(
-        find_repeats(docs, size), cut,
-        "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start:int,end:int>>, text string",
+        find_repeats(packed, size), cut,
+        f"doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start:int,end:int>>, text string, rest {kind}",
     )
