@@ -111,9 +111,9 @@ def find_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     # Both joins below read all columns of this, so that it is dealt out once.
     keyed = docs.repartition(parts, "doc_id")
     anchors = _anchors(texts, size)
-    several = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    several = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
     shared = (
-        anchors.join(several.where("first < last").select("anchor"), "anchor")
+        anchors.join(several.select("anchor"), "anchor")
         .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("anchor").alias("shared"))
     )
     digests = texts.where("text is not null").select("doc_id", F.unhex(F.md5("text")).alias("digest"))
@@ -126,9 +126,9 @@ def find_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     windows = _indexed_windows(
         keyed.join(originals, F.col("doc_id") == F.col("_id"), "left").select(*docs.columns, "shared"), size
     )
-    index = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    index = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
     repeats = (
-        windows.join(index.where("first < last").select("window", "first"), "window")
+        windows.join(index, "window")
         .where(F.col("doc_id") > F.col("first"))
         .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("place").alias("places"))
     )
