@@ -18,7 +18,7 @@ from factorspark.functions.arguments import argument_tokens, malformed_reason, p
 from factorspark.functions.logic import NOT
 from factorspark.operators.joins import find_hot_keys, join_split_hot
 from factorspark.operators.ordinal import with_global_ordinal
-from factorspark.sources.sinks import write_results
+from factorspark.session import once
 
 FIRST_FACTOR_ID = 10
 FACTOR_SORT_KEY = ("weight_id", "func", "predicate", "edge_count", "args")
@@ -302,12 +302,10 @@ def clean_factors(
 
 
 def _stage(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Write ``df`` under ``out_dir`` and read it back, or pass it through."""
+    """Keep ``df`` under ``out_dir``, unless a stopped run has done so already, or pass it through."""
     if out_dir is None:
         return df
-    path = f"{out_dir.rstrip('/')}/{name}"
-    write_results(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return once(lambda: df, df.sparkSession, f"{out_dir.rstrip('/')}/{name}")
 
 
 EDGE_COLUMNS = (
@@ -367,18 +365,6 @@ def load_factor_graph(
     return FactorGraph(weights, variables, factors, edges.select(*EDGE_COLUMNS), quarantine)
 
 
-def store_graph(graph: FactorGraph, out_dir: str) -> FactorGraph:
-    """Write the graph's tables under ``out_dir`` and return frames reading them."""
-    spark = graph.weights.sparkSession
-    stored = {}
-    for name in ("weights", "variables", "factors", "edges", "quarantine"):
-        df = getattr(graph, name)
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_results(df, path)
-        stored[name] = spark.read.schema(df.schema).parquet(path)
-    return FactorGraph(**stored)
-
-
 # --------------------------------------------------------------------------
 # Validation
 # --------------------------------------------------------------------------

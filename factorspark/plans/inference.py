@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from factorspark.operators import evaluate as ev
 from factorspark.operators import graph as G
-from factorspark.operators.coloring import color_variables, sampling_colors
 from factorspark.operators.learning import learn_weights, learn_weights_compat
+from factorspark.operators.packed import inference_run
 from factorspark.operators.sampling import gibbs_sample
-from factorspark.operators.worlds import COMPAT, STANDARD, retained_sweeps, sample_marginals, select_samples
-from factorspark.session import new_run_dir
+from factorspark.operators.worlds import COMPAT, STANDARD, retained_sweeps, select_samples
+from factorspark.session import new_run_dir, once
 from factorspark.sources import tables
-from factorspark.sources.sinks import write_and_read_back
 
 
 def _reweighted_edges(edges: DataFrame, weights: DataFrame) -> DataFrame:
@@ -43,17 +42,16 @@ def infer_marginals(
     clamped, ``chains`` chains numbered 0..chains-1 pooled over the retained
     sweeps.  Marginals are written to ``run_dir/marginals``.
     """
-    retained_sweeps(iterations, burn_in, thin, STANDARD)
+    kept = retained_sweeps(iterations, burn_in, thin, STANDARD)
     spark = edges.sparkSession
     run_dir = (run_dir or new_run_dir(spark, "infer")).rstrip("/")
-    if colors is None:
-        colors = sampling_colors(edges, variables, seed=seed, run_dir=f"{run_dir}/coloring")
-    worlds = gibbs_sample(
-        edges, variables, iterations, seed, list(range(chains)), colors=colors,
-        semantics=STANDARD, run_dir=f"{run_dir}/sampling",
+    run = inference_run(edges, variables, seed, chains, f"{run_dir}/sampling", colors)
+    run.sample(iterations)
+    known = variables.where("is_evidence").select(
+        "variable_id", (F.col("initial_value") == 1.0).cast("double").alias("probability")
     )
-    kept = select_samples(worlds, iterations, burn_in, thin, STANDARD)
-    return write_and_read_back(sample_marginals(kept), f"{run_dir}/marginals")
+    marginals = run.marginals(kept).unionByName(known)
+    return once(lambda: marginals, spark, f"{run_dir}/marginals")
 
 
 def learn_and_infer(
@@ -74,10 +72,10 @@ def learn_and_infer(
     retained_sweeps(iterations, burn_in, thin, STANDARD)
     spark = edges.sparkSession
     run_dir = (run_dir or new_run_dir(spark, "learn-infer")).rstrip("/")
-    if colors is None:
-        colors = color_variables(edges, variables, seed=seed, run_dir=f"{run_dir}/coloring")
-    learned = learn_weights(edges, variables, weights, colors, epochs, seed, rate, run_dir=f"{run_dir}/learning")
-    learned = write_and_read_back(learned, f"{run_dir}/learned_weights")
+    learned = once(
+        lambda: learn_weights(edges, variables, weights, epochs, seed, rate, f"{run_dir}/learning", colors),
+        spark, f"{run_dir}/learned_weights",
+    )
     marginals = infer_marginals(
         _reweighted_edges(edges, learned), variables, iterations, burn_in, thin, seed, chains,
         run_dir=f"{run_dir}/inference",
@@ -108,13 +106,15 @@ def infer_marginals_compat(
     run_dir = (run_dir or new_run_dir(spark, "infer-compat")).rstrip("/")
     worlds = gibbs_sample(edges, variables, iterations, seed, [0], semantics=COMPAT, run_dir=f"{run_dir}/sampling")
     if learn:
-        new_weights = learn_weights_compat(weights, worlds, iterations, rate)
+        new_weights = once(
+            lambda: learn_weights_compat(weights, worlds, iterations, rate), spark, f"{run_dir}/learned_weights"
+        )
         edges = _reweighted_edges(edges, new_weights)
     kept = select_samples(worlds, iterations, burn_in, thin, COMPAT)
     scores = ev.world_totals(ev.evaluate_factors_compat(edges, kept), kept, "score")
     estimate = ev.score_weighted_marginals(kept, scores)
     result = estimate.where(F.col("chain") == 0).select("variable_id", F.col("estimate").alias("probability"))
-    return write_and_read_back(result, f"{run_dir}/marginals")
+    return once(lambda: result, spark, f"{run_dir}/marginals")
 
 
 def run_folder(
@@ -124,21 +124,30 @@ def run_folder(
     burn_in: int,
     thin: int,
     seed: int = 42,
-    chains: int = 4,
+    chains: int = 64,
     fmt: str = "parquet",
     out_dir: str | None = None,
+    semantics: str = STANDARD,
+    epochs: int = 0,
+    rate: float = 0.1,
+    prefix: str = "fg_",
 ) -> DataFrame:
-    """Load ``weights``, ``variables`` and ``factors`` from ``folder``, clean them and infer marginals.
+    """Load a graph from ``folder``, clean it, learn its weights and infer marginals.
 
     The counterpart of the original command line (folder, iterations,
-    burn-in, thin).  Parquet tables are read as ``fg_<name>.parquet``;
-    ``fmt="tsv"`` reads the headerless ``weights``, ``variables`` and
-    ``factors`` text files.
+    burn-in, thin).  Parquet tables are read as ``<prefix>weights.parquet``
+    and so on; ``fmt="tsv"`` reads the headerless ``weights``, ``variables``
+    and ``factors`` text files.  ``compat`` semantics learn between sampling
+    and inference, as the original does; ``standard`` ones learn for
+    ``epochs`` epochs first.  With the same ``out_dir`` a stopped run goes on
+    where it was.
     """
+    retained_sweeps(iterations, burn_in, thin, semantics)
+    names = ("weights", "variables", "factors")
     if fmt == "parquet":
-        paths = {n: tables.table_path(folder, f"fg_{n}") for n in ("weights", "variables", "factors")}
+        paths = {n: tables.table_path(folder, f"{prefix}{n}") for n in names}
     else:
-        paths = {n: f"{folder.rstrip('/')}/{n}" for n in ("weights", "variables", "factors")}
+        paths = {n: f"{folder.rstrip('/')}/{n}" for n in names}
     out_dir = (out_dir or new_run_dir(spark, "run")).rstrip("/")
     graph = G.load_factor_graph(
         tables.read_weights(spark, paths["weights"], fmt),
@@ -146,4 +155,13 @@ def run_folder(
         tables.read_factor_lines(spark, paths["factors"], fmt),
         out_dir=f"{out_dir}/graph",
     )
+    if semantics == COMPAT:
+        return infer_marginals_compat(
+            graph.edges, graph.variables, graph.weights, iterations, burn_in, thin, seed, rate, run_dir=out_dir
+        )
+    if epochs:
+        return learn_and_infer(
+            graph.edges, graph.variables, graph.weights, epochs, iterations, burn_in, thin, seed, chains, rate,
+            run_dir=out_dir,
+        )[1]
     return infer_marginals(graph.edges, graph.variables, iterations, burn_in, thin, seed, chains, run_dir=out_dir)

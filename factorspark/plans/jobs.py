@@ -21,7 +21,8 @@ from factorspark.operators import evidence as evd
 from factorspark.operators import graph as G
 from factorspark.operators import profile as prof
 from factorspark.operators import worlds as W
-from factorspark.operators.coloring import color_variables as _color_variables, sampling_colors
+from factorspark.operators.clauses import condition_factors
+from factorspark.operators.coloring import color_variables as _color_variables
 from factorspark.operators.components import graph_components as _graph_components
 from factorspark.operators.exact import exact_component_marginals as _exact
 from factorspark.operators.learning import learn_weights, learn_weights_compat as _learn_compat
@@ -30,18 +31,18 @@ from factorspark.operators.sampling import resample_world as _resample_world, re
 from factorspark.plans import inference as inf
 from factorspark.session import new_run_dir
 from factorspark.sources import derived, tables
-from factorspark.sources.sinks import write_and_read_back
+from factorspark.sources.sinks import write_and_read_back, write_results
 
 SEED = 42
 WORLD_CHAINS = [0, 1]
 STORED_ITERATIONS = 5
-# Sampling runs of the end-to-end jobs: 100 chains x 40 retained sweeps give
+# Sampling runs of the end-to-end jobs: 1,000 chains x 4 retained sweeps give
 # 4,000 retained worlds, enough for marginals within a few hundredths.
-RUN_ITERATIONS = 50
-RUN_BURN_IN = 10
+RUN_ITERATIONS = 12
+RUN_BURN_IN = 8
 RUN_THIN = 1
-RUN_CHAINS = 100
-LEARN_EPOCHS = 1
+RUN_CHAINS = 1000
+LEARN_EPOCHS = 5
 LEARN_RATE = 0.1
 
 _graphs: dict = {}
@@ -72,8 +73,9 @@ def evidence_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_graph(spark: SparkSession, folder: str) -> G.FactorGraph:
-    """The folder's clean graph, cleaned once per session and stored."""
-    key = (spark.sparkContext.applicationId, folder)
+    """The folder's clean graph, cleaned once and stored for as long as its tables stay as they are."""
+    state = [tables.table_state(spark, _path(folder, f"fg_{n}")) for n in ("weights", "variables", "factors")]
+    key = (spark.sparkContext.applicationId, folder, *state)
     if key not in _graphs:
         _graphs[key] = G.load_factor_graph(
             raw_weights(spark, folder),
@@ -84,6 +86,10 @@ def clean_graph(spark: SparkSession, folder: str) -> G.FactorGraph:
     return _graphs[key]
 
 
+def clean_variables(spark: SparkSession, folder: str) -> DataFrame:
+    return G.clean_variables(raw_variables(spark, folder))[0]
+
+
 def forget_graphs() -> None:
     """Drop the per-session memo of stored clean graphs."""
     _graphs.clear()
@@ -110,7 +116,9 @@ def read_variables(spark, folder):
 
 
 def read_factors(spark, folder):
-    return G.read_factors(_parsed(spark, folder))
+    parsed = _parsed(spark, folder)
+    write_results(G.malformed_factor_lines(parsed), new_run_dir(spark, "malformed-lines"))
+    return G.read_factors(parsed)
 
 
 def assign_factor_ids(spark, folder):
@@ -124,7 +132,7 @@ def parse_factor_arguments(spark, folder):
 
 
 def malformed_factor_lines(spark, folder):
-    return G.malformed_factor_lines(_parsed(spark, folder))
+    return write_and_read_back(G.malformed_factor_lines(_parsed(spark, folder)), new_run_dir(spark, "malformed-lines"))
 
 
 def explode_factor_arguments(spark, folder):
@@ -326,7 +334,7 @@ def score_weighted_marginals(spark, folder):
 def weight_satisfaction_rates(spark, folder):
     g = clean_graph(spark, folder)
     values = ev.evaluate_factors(g.edges, _retained_standard(spark, folder))
-    return ev.weight_satisfaction(values, g.factors).where(F.col("satisfied_share").isNotNull()).select(
+    return ev.weight_satisfaction(values, g.factors).select(
         "weight_id", F.col("factor_count").cast("bigint").alias("factor_count"), "satisfied_share"
     )
 
@@ -368,7 +376,8 @@ def resample_world(spark, folder):
 
 
 def learn_weights_compat(spark, folder):
-    return _learn_compat(clean_graph(spark, folder).weights, stored_worlds(spark, folder), STORED_ITERATIONS, 0.1)
+    weights, _ = G.clean_weights(raw_weights(spark, folder))
+    return _learn_compat(weights, stored_worlds(spark, folder), STORED_ITERATIONS, 0.1)
 
 
 def apply_learned_weights(spark, folder):
@@ -382,7 +391,7 @@ def apply_learned_weights(spark, folder):
 # --------------------------------------------------------------------------
 
 def initial_world(spark, folder):
-    return _initial_world(clean_graph(spark, folder).variables, SEED, WORLD_CHAINS)
+    return _initial_world(clean_variables(spark, folder), SEED, WORLD_CHAINS)
 
 
 def gibbs_sample_compat(spark, folder):
@@ -392,12 +401,7 @@ def gibbs_sample_compat(spark, folder):
 
 def gibbs_sample_standard(spark, folder):
     g = clean_graph(spark, folder)
-    run = new_run_dir(spark, "gibbs")
-    colors = sampling_colors(g.edges, g.variables, seed=SEED, run_dir=f"{run}/coloring")
-    return gibbs_sample(
-        g.edges, g.variables, RUN_ITERATIONS, SEED, WORLD_CHAINS, colors=colors,
-        semantics=W.STANDARD, run_dir=f"{run}/sampling",
-    )
+    return gibbs_sample(g.edges, g.variables, RUN_ITERATIONS, SEED, WORLD_CHAINS, semantics=W.STANDARD)
 
 
 def resume_sampling_run(spark, folder):
@@ -421,9 +425,7 @@ def infer_marginals_compat(spark, folder):
 def learn_weights_standard(spark, folder):
     g = clean_graph(spark, folder)
     run = new_run_dir(spark, "learn")
-    colors = _color_variables(g.edges, g.variables, seed=SEED, run_dir=f"{run}/coloring")
-    learned = learn_weights(g.edges, g.variables, g.weights, colors, LEARN_EPOCHS, SEED, LEARN_RATE,
-                            run_dir=f"{run}/learning")
+    learned = learn_weights(g.edges, g.variables, g.weights, LEARN_EPOCHS, SEED, LEARN_RATE, f"{run}/learning")
     return write_and_read_back(learned, f"{run}/learned_weights")
 
 
@@ -436,13 +438,47 @@ def learn_and_infer_standard(spark, folder):
     return marginals
 
 
+def _named_graph(spark, folder, prefix):
+    """The clean graph whose tables' names begin with ``prefix``."""
+    return G.load_factor_graph(
+        tables.read_weights(spark, _path(folder, f"{prefix}weights")),
+        tables.read_variables(spark, _path(folder, f"{prefix}variables")),
+        tables.read_factor_lines(spark, _path(folder, f"{prefix}factors")),
+        out_dir=new_run_dir(spark, "graph"),
+    )
+
+
+def infer_marginals_islands(spark, folder):
+    """Marginals on many small groups, comparable with exact ones: 500 chains, sweeps 9 to 16."""
+    g = _named_graph(spark, folder, "fg_islands_")
+    return inf.infer_marginals(g.edges, g.variables, 16, 8, 1, SEED, 500)
+
+
+def infer_marginals_tree(spark, folder):
+    """Marginals on one group that grows with the data: 500 chains, sweeps 9 to 16."""
+    g = _named_graph(spark, folder, "fg_tree_")
+    return inf.infer_marginals(g.edges, g.variables, 16, 8, 1, SEED, 500)
+
+
+def condition_graph_on_evidence(spark, folder):
+    """Which factors evidence has settled, and which unknowns the others link."""
+    return condition_factors(clean_graph(spark, folder).edges)
+
+
+def sampler_round_profile(spark, folder):
+    """Variables redrawn, and factors and arguments read, in each colour's round."""
+    g = clean_graph(spark, folder)
+    colors = _color_variables(g.edges, g.variables, seed=SEED).join(g.variables.where("not is_evidence"), "variable_id", "left_semi")
+    return prof.round_profile(g.edges, colors)
+
+
 def documents_quality_marginals(spark, folder):
     graph = derived.documents_graph(spark, folder)
     marginals = inf.infer_marginals(
         graph.edges, graph.variables, RUN_ITERATIONS, RUN_BURN_IN, RUN_THIN, SEED, RUN_CHAINS, colors=graph.colors
     )
     return marginals.where(F.col("variable_id") % 2 == 0).select(
-        (F.col("variable_id") / 2).cast("bigint").alias("doc_id"), "probability"
+        F.expr("variable_id div 2").alias("doc_id"), "probability"
     )
 
 
@@ -454,7 +490,7 @@ def supply_reliability_marginals(spark, folder):
     is_order = F.col("variable_id") % 2 == 0
     return marginals.select(
         F.when(is_order, F.lit("order")).otherwise(F.lit("supplier")).alias("kind"),
-        F.when(is_order, F.col("variable_id") / 2).otherwise((F.col("variable_id") - 1) / 2).cast("bigint").alias("id"),
+        F.expr("variable_id div 2").alias("id"),
         "probability",
     )
 
@@ -464,8 +500,10 @@ def supply_reliability_marginals(spark, folder):
 # --------------------------------------------------------------------------
 
 def evidence_upsert(spark, folder):
-    merged, _ = evd.evidence_upsert(clean_graph(spark, folder).variables, evidence_feed(spark, folder))
-    return merged
+    run = new_run_dir(spark, "evidence")
+    merged, rejected = evd.evidence_upsert(clean_variables(spark, folder), evidence_feed(spark, folder))
+    write_results(rejected, f"{run}/quarantine")
+    return write_and_read_back(merged, f"{run}/variables")
 
 
 def evidence_conflicts(spark, folder):
@@ -483,28 +521,28 @@ def late_evidence_report(spark, folder):
 def stream_factor_intake(spark, folder):
     from factorspark.streaming.intake import stream_factor_intake as run
 
-    return run(spark, folder, new_run_dir(spark, "factor-intake"), glob="fg_factors.parquet")
+    return run(spark, _path(folder, "fg_factors"), new_run_dir(spark, "factor-intake"))
 
 
 def stream_evidence_upsert(spark, folder):
     from factorspark.streaming.intake import stream_evidence_upsert as run
 
-    variables = clean_graph(spark, folder).variables
-    return run(spark, folder, variables, new_run_dir(spark, "evidence-stream"), glob="fg_evidence_feed.parquet")
+    feed = _path(folder, "fg_evidence_feed")
+    return run(spark, feed, clean_variables(spark, folder), new_run_dir(spark, "evidence-stream"))
 
 
 def stream_sample_marginals(spark, folder):
     from factorspark.streaming.intake import stream_sample_marginals as run
 
     sweeps = W.retained_sweeps(STORED_ITERATIONS, 1, 1, W.STANDARD)
-    return run(spark, folder, new_run_dir(spark, "worlds-stream"), sweeps, glob="fg_worlds.parquet")
+    return run(spark, _path(folder, "fg_worlds"), new_run_dir(spark, "worlds-stream"), sweeps)
 
 
 def incremental_inference_after_evidence(spark, folder):
     from factorspark.plans.incremental import incremental_inference
 
     g = clean_graph(spark, folder)
-    previous = sample_marginals(spark, folder)
+    previous = infer_marginals_standard(spark, folder)
     return incremental_inference(
         g.edges, g.variables, evidence_feed(spark, folder), previous,
         RUN_ITERATIONS, RUN_BURN_IN, RUN_THIN, SEED, RUN_CHAINS,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -53,3 +54,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written all of ``path``."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def once(df_of: Callable[[], DataFrame], spark: SparkSession, path: str, partition: str | None = None) -> DataFrame:
+    """The table at ``path``; writes what ``df_of()`` gives there if a run has not done so yet."""
+    if not written(spark, path):
+        writer = df_of().write.mode("overwrite")
+        (writer.partitionBy(partition) if partition else writer).parquet(path)
+    return spark.read.parquet(path)

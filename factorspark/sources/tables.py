@@ -85,6 +85,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number of files, bytes and time of the last change of a table, to notice when it changes."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = store.listFiles(place, True)
+    count = size = changed = 0
+    while files.hasNext():
+        file = files.next()
+        count, size, changed = count + 1, size + file.getLen(), max(changed, file.getModificationTime())
+    return count, size, changed
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, layout: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
