@@ -42,9 +42,15 @@ def color_variables(
     max_rounds: int = DEFAULT_MAX_ROUNDS,
     run_dir: str | None = None,
     hot_rows: int | None = None,
+    fewest: bool = False,
 ) -> DataFrame:
     """(variable_id, color) for every variable; colours are 0, 1, 2, ...
 
+    With ``fewest``, a variable waits until no uncoloured neighbour outranks
+    it and then takes the least free colour.  That takes more rounds here but
+    gives far fewer colours around hubs, each of which costs a sampler a round
+    in every sweep.
+
     Each round every uncoloured variable proposes the r-th colour unused by
     its coloured neighbours, r being the number of its uncoloured neighbours
     that outrank it (so the members of a clique propose different colours);
@@ -89,13 +95,14 @@ def color_variables(
             .groupBy("variable_id")
             .agg(
                 F.collect_set("nb_color").alias("used"),
-                F.count(F.lit(1)).alias("degree"),
                 F.sum((F.col("outranked") & F.col("nb_color").isNull()).cast("int")).alias("ahead"),
             )
         )
         used_col = F.coalesce(F.col("used"), F.array().cast("array<int>"))
-        free = F.array_except(F.sequence(F.lit(0), F.coalesce(F.col("degree"), F.lit(0)).cast("int")), used_col)
-        pick = F.element_at(free, (F.coalesce(F.col("ahead"), F.lit(0)) + 1).cast("int"))
+        ahead = F.coalesce(F.col("ahead"), F.lit(0)).cast("int")
+        # The r-th unused colour is at most the number of used ones plus r.
+        free = F.array_except(F.sequence(F.lit(0), F.size(used_col) + ahead), used_col)
+        pick = F.when(ahead == 0, free[0]) if fewest else F.element_at(free, ahead + 1)
         proposals = status.join(seen, "variable_id", "left").select(
             "variable_id", "prio", "color", F.when(F.col("color").isNull(), pick).cast("int").alias("proposal")
         )
@@ -116,14 +123,3 @@ def color_variables(
         remaining = status.where(F.col("color").isNull()).count()
     raise RuntimeError(f"colouring did not finish within {max_rounds} rounds")
 
-
-def sampling_colors(edges: DataFrame, variables: DataFrame, seed: int = 0, **kwargs) -> DataFrame:
-    """Colours for a sampler that keeps evidence fixed.
-
-    Evidence never changes, so only links between unknown variables need
-    different colours; colouring the unknowns alone needs fewer colours and
-    therefore fewer rounds per sweep.  Evidence variables get no colour.
-    """
-    unknown = variables.where(~F.col("is_evidence")).select("variable_id")
-    unknown_edges = edges.join(unknown, "variable_id", "left_semi")
-    return color_variables(unknown_edges, unknown, seed=seed, **kwargs)
