@@ -54,7 +54,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat an earlier one's, and a digest of the words left."""
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    return passages.cut_repeats(table(spark, folder, "documents")).select(
+    return passages.cut_repeats(table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.coalesce(words, F.lit("")), 256).alias("kept_sha256")
     )
 
