@@ -27,7 +27,9 @@ from factorspark.llm.workers import map_batches
 from factorspark.session import shuffle_partitions
 
 WINDOW = 13
-ANCHOR_WORDS = 4
+ANCHOR_WORDS = 5
+#: 48 bits tell anchors apart well enough; the cleared ones take no room in compressed shuffles.
+ANCHOR_BITS = np.uint64(2**64 - 2**16)
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -52,7 +54,8 @@ def window_anchors(words: Words, starts: np.ndarray, size: int) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.int64)
     short = min(ANCHOR_WORDS, size)
-    return sliding_least(shingle_hashes(words.hashes, short), size - short + 1)[starts].view(np.int64)
+    least = sliding_least(shingle_hashes(words.hashes, short), size - short + 1)[starts]
+    return (least & ANCHOR_BITS).view(np.int64)
 
 
 def _anchors(docs: DataFrame, size: int) -> DataFrame:
@@ -75,7 +78,7 @@ def _anchors(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _indexed_windows(docs: DataFrame, size: int) -> DataFrame:
-    """(window, doc_id, place) of the windows whose anchor is in the row's list of shared ones."""
+    """(doc_id, window, place) of the windows whose anchor is in the row's list of shared ones."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,12 +94,12 @@ def _indexed_windows(docs: DataFrame, size: int) -> DataFrame:
                 hit = known[near] == anchors if len(known) else np.zeros(len(anchors), bool)
                 starts, rows = starts[hit], rows[hit]
                 yield pa.record_batch({
-                    "window": pa.array(shingle_hashes(words.hashes, size)[starts].view(np.int64)),
                     "doc_id": piece.column("doc_id").take(pa.array(rows)),
+                    "window": pa.array(shingle_hashes(words.hashes, size)[starts].view(np.int64)),
                     "place": pa.array((starts - offsets[rows]).astype(np.int32)),
                 })
 
-    return map_batches(docs, found, "window bigint, doc_id bigint, place int")
+    return map_batches(docs, found, "doc_id bigint, window bigint, place int")
 
 
 def find_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
