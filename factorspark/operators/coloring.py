@@ -46,10 +46,10 @@ def color_variables(
 ) -> DataFrame:
     """(variable_id, color) for every variable; colours are 0, 1, 2, ...
 
-    With ``fewest``, a variable waits until no uncoloured neighbour outranks
-    it and then takes the least free colour.  That takes more rounds here but
-    gives far fewer colours around hubs, each of which costs a sampler a round
-    in every sweep.
+    With ``fewest``, variables with more neighbours rank higher, and a variable
+    waits until no uncoloured neighbour outranks it before it takes the least
+    free colour.  That takes more rounds here but gives far fewer colours
+    around hubs, each of which costs a sampler a round in every sweep.
 
     Each round every uncoloured variable proposes the r-th colour unused by
     its coloured neighbours, r being the number of its uncoloured neighbours
@@ -65,25 +65,29 @@ def color_variables(
     run_dir = (run_dir or new_run_dir(spark, "coloring")).rstrip("/")
     hot_kwargs = {} if hot_rows is None else {"min_rows": hot_rows}
 
-    prio = F.struct(F.xxhash64(F.lit(int(seed)), F.col("variable_id")).alias("h"), F.col("variable_id").alias("id"))
-    status = variables.select("variable_id").distinct().select(
-        "variable_id", prio.alias("prio"), F.lit(None).cast("int").alias("color")
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{run_dir}/{name}")
+        return spark.read.parquet(f"{run_dir}/{name}")
+
+    pairs = kept(neighbor_pairs(edges), "neighbors")
+    # Pairs stand in both orders, so both columns have the same hot keys.
+    hot = find_hot_keys(pairs, "variable_id", **hot_kwargs)
+    ranked = variables.select("variable_id").distinct()
+    order = [F.xxhash64(F.lit(int(seed)), F.col("variable_id")).alias("h"), F.col("variable_id").alias("id")]
+    if fewest:
+        ranked = ranked.join(pairs.groupBy("variable_id").agg(F.count(F.lit(1)).alias("neighbors")), "variable_id", "left")
+        order.insert(0, F.coalesce("neighbors", F.lit(0)).alias("neighbors"))
+    status = kept(
+        ranked.select("variable_id", F.struct(*order).alias("prio"), F.lit(None).cast("int").alias("color")), "status/round=0"
     )
-    status.write.mode("overwrite").parquet(f"{run_dir}/status/round=0")
-    status = spark.read.parquet(f"{run_dir}/status/round=0")
 
     # Static pairs, each marked with whether the neighbour outranks the variable.
     ranks = status.select("variable_id", "prio")
-    pairs = neighbor_pairs(edges)
-    hot_v = find_hot_keys(pairs, "variable_id", **hot_kwargs)
-    pairs = join_split_hot(pairs, ranks, "variable_id", "inner", hot_v)
-    hot_n = find_hot_keys(pairs, "neighbor_id", **hot_kwargs)
-    pairs = join_split_hot(
+    pairs = join_split_hot(pairs, ranks, "variable_id", "inner", hot)
+    pairs = kept(join_split_hot(
         pairs, ranks.withColumnRenamed("variable_id", "neighbor_id").withColumnRenamed("prio", "nb_prio"),
-        "neighbor_id", "inner", hot_n,
-    ).select("variable_id", "neighbor_id", (F.col("nb_prio") > F.col("prio")).alias("outranked"))
-    pairs.write.mode("overwrite").parquet(f"{run_dir}/pairs")
-    pairs = spark.read.parquet(f"{run_dir}/pairs")
+        "neighbor_id", "inner", hot,
+    ).select("variable_id", "neighbor_id", (F.col("nb_prio") > F.col("prio")).alias("outranked")), "pairs")
 
     remaining = status.count()
     for rnd in range(1, max_rounds + 1):
@@ -91,7 +95,7 @@ def color_variables(
             return status.select("variable_id", F.col("color").cast("int").alias("color"))
         nb_color = status.select(F.col("variable_id").alias("neighbor_id"), F.col("color").alias("nb_color"))
         seen = (
-            join_split_hot(pairs, nb_color, "neighbor_id", "inner", hot_n)
+            join_split_hot(pairs, nb_color, "neighbor_id", "inner", hot)
             .groupBy("variable_id")
             .agg(
                 F.collect_set("nb_color").alias("used"),
@@ -106,20 +110,22 @@ def color_variables(
         proposals = status.join(seen, "variable_id", "left").select(
             "variable_id", "prio", "color", F.when(F.col("color").isNull(), pick).cast("int").alias("proposal")
         )
-        rival = proposals.where(F.col("proposal").isNotNull()).select(
-            F.col("variable_id").alias("neighbor_id"), F.col("proposal").alias("rival")
-        )
-        blocked = (
-            join_split_hot(pairs.where(F.col("outranked")), rival, "neighbor_id", "inner", hot_n)
-            .groupBy("variable_id")
-            .agg(F.collect_set("rival").alias("blocked"))
-        )
-        keep = F.col("proposal").isNotNull() & ~F.coalesce(F.array_contains("blocked", F.col("proposal")), F.lit(False))
-        nxt = proposals.join(blocked, "variable_id", "left").select(
+        if fewest:  # of two neighbours one waits, so proposals never clash
+            keep = F.col("proposal").isNotNull()
+        else:
+            rival = proposals.where(F.col("proposal").isNotNull()).select(
+                F.col("variable_id").alias("neighbor_id"), F.col("proposal").alias("rival")
+            )
+            blocked = (
+                join_split_hot(pairs.where(F.col("outranked")), rival, "neighbor_id", "inner", hot)
+                .groupBy("variable_id")
+                .agg(F.collect_set("rival").alias("blocked"))
+            )
+            proposals = proposals.join(blocked, "variable_id", "left")
+            clash = F.coalesce(F.array_contains("blocked", F.col("proposal")), F.lit(False))
+            keep = F.col("proposal").isNotNull() & ~clash
+        status = kept(proposals.select(
             "variable_id", "prio", F.when(keep, F.col("proposal")).otherwise(F.col("color")).cast("int").alias("color")
-        )
-        nxt.write.mode("overwrite").parquet(f"{run_dir}/status/round={rnd}")
-        status = spark.read.parquet(f"{run_dir}/status/round={rnd}")
+        ), f"status/round={rnd}")
         remaining = status.where(F.col("color").isNull()).count()
     raise RuntimeError(f"colouring did not finish within {max_rounds} rounds")
-

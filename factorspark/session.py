@@ -62,9 +62,13 @@ def written(spark: SparkSession, path: str) -> bool:
     return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
-def once(df_of: Callable[[], DataFrame], spark: SparkSession, path: str, partition: str | None = None) -> DataFrame:
-    """The table at ``path``; writes what ``df_of()`` gives there if a run has not done so yet."""
+def once(df_of: Callable[[], DataFrame], spark: SparkSession, path: str, partition: str | None = None,
+         schema: str | None = None) -> DataFrame:
+    """The table at ``path``; writes what ``df_of()`` gives there if a run has not done so yet.
+
+    A partitioned table without rows has no files to tell its columns, so give its ``schema``.
+    """
     if not written(spark, path):
         writer = df_of().write.mode("overwrite")
         (writer.partitionBy(partition) if partition else writer).parquet(path)
-    return spark.read.parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
