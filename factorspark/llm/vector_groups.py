@@ -4,31 +4,33 @@ The graph comes from NN-descent.  Random hyperplanes cut the vectors into small
 blocks, whose nearest pairs are the first neighbour lists.  Then neighbours of
 neighbours are compared: around every vector, all that it lists and all that
 list it meet in one task, and better neighbours replace worse ones.  A list
-that holds links only is saturated and may grow.  An audit compares some
-vectors with all others; while it finds links between different groups, the
-descent goes on with longer lists.
+that holds links only is saturated and may grow.
 
-Links inside a group are then counted block by block, without listing them.
+Lists have an end, so links can be missing from them.  Vectors of different
+groups are therefore compared exactly, block by block; only blocks and vectors
+that the triangle inequality keeps apart are left out.  Links inside a group are
+then counted block by block, without listing them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from factorspark.llm.storage import stored
+from factorspark.llm.storage import map_array, save_array, stored
 from factorspark.llm.vectors import matrix, usable, usable_vectors
 from factorspark.llm.workers import map_batches, map_groups
 from factorspark.operators.components import connected_components
+from factorspark.session import new_run_dir, shuffle_partitions
 
 NEIGHBOURS = 10
 CUTS = 6
 BLOCK = 500
-MAX_TURNS = 5
-#: Vectors that the audit compares with all others.
-AUDITED = 200
+TURNS = 2
+#: Vectors in a block of the exact comparison, about.
+SIDE = 2000
 LIST = "vec_id bigint, other bigint, cosine double"
 
 
@@ -115,27 +117,101 @@ def _groups(lists: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return stored(connected_components(links, nodes).withColumnRenamed("variable_id", "vec_id"), "vector-groups")
 
 
-def _missed_links(classes: DataFrame, groups: DataFrame, least: float) -> int:
-    """Links between different groups, among those of some audited vectors."""
-    rows = classes.join(groups, "vec_id").select("vec_id", "label", "unit", "component_id")
-    asked = rows.orderBy(F.xxhash64("vec_id")).limit(AUDITED).collect()
+def _blocks(classes: DataFrame, groups: DataFrame, folder: str) -> list[Row]:
+    """Write the vectors to ``folder`` in blocks of near ones and describe each block.
+
+    Some vectors of every label serve as pivots; a vector belongs to the
+    nearest pivot, and the vectors of a pivot fill one block or more.
+    """
+    pivots: dict = {}
+    sample = classes.where(F.pmod(F.xxhash64("vec_id"), F.lit(SIDE)) == 0).select("label", "unit", "vec_id")
+    for row in sample.orderBy("vec_id").collect():
+        pivots.setdefault((row["label"], len(row["unit"])), []).append(row["unit"])
+    pivots = {key: np.array(units) for key, units in pivots.items()}
+
+    def placed(batches):
+        for batch in batches:
+            labels, sizes = np.asarray(batch.column("label")), np.asarray(batch.column("unit").value_lengths())
+            cell = np.zeros(batch.num_rows, np.int64)
+            for label, size in set(zip(labels.tolist(), sizes.tolist())) & pivots.keys():
+                at = np.flatnonzero((labels == label) & (sizes == size))
+                cell[at] = np.argmax(matrix(batch.column("unit").take(pa.array(at))) @ pivots[label, size].T, axis=1)
+            yield pa.record_batch({"vec_id": batch.column("vec_id"), "label": labels, "size": sizes.astype(np.int64), "cell": cell})
+
+    cells = stored(map_batches(
+        classes.select("vec_id", "label", "unit"), placed, "vec_id bigint, label bigint, size bigint, cell bigint"
+    ), "vector-cells")
+    keys = ["label", "size", "cell"]
+    parts = cells.groupBy(keys).agg(F.ceil(F.count(F.lit(1)) / SIDE).alias("parts"))
+    dealt = (
+        cells.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
+        .join(groups, "vec_id").join(classes.select("vec_id", "unit"), "vec_id").select(*keys, "part", "component_id", "unit")
+    )
+
+    def written(block: pa.Table) -> pa.RecordBatch:
+        units, own = matrix(block.column("unit")), block.column("component_id").to_numpy()
+        key = {k: block.column(k)[0].as_py() for k in (*keys, "part")}
+        name = "-".join(map(str, key.values()))
+        save_array(folder, f"units-{name}", units.ravel())
+        save_array(folder, f"groups-{name}", own)
+        centre = units.mean(axis=0)
+        return pa.record_batch({
+            "label": [key["label"]], "size": [key["size"]], "name": [name], "centre": [centre],
+            "radius": [np.linalg.norm(units - centre, axis=1).max()], "component_id": [own[0] if (own == own[0]).all() else None],
+        }, schema=pa.schema([
+            ("label", pa.int64()), ("size", pa.int64()), ("name", pa.string()), ("centre", pa.list_(pa.float64())),
+            ("radius", pa.float64()), ("component_id", pa.int64()),
+        ]))
+
+    return stored(map_groups(
+        dealt, (*keys, "part"), written,
+        "label bigint, size bigint, name string, centre array<double>, radius double, component_id bigint",
+    ), "vector-blocks").orderBy("label", "size", "name").collect()
+
+
+def _links_between(classes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Every two groups that a link joins, each named by its component_id."""
+    spark = classes.sparkSession
+    folder = new_run_dir(spark, "vector-block-arrays")
+    alike: dict = {}
+    for block in _blocks(classes, groups, folder):
+        alike.setdefault((block["label"], block["size"]), []).append(block)
+    # The greatest distance of two linked unit vectors, and some room for rounding.
+    reach = max(2 - 2 * least, 0) ** 0.5 + 1e-6
+    tasks = []
+    for blocks in alike.values():
+        centres, radii = np.array([b["centre"] for b in blocks]), np.array([b["radius"] for b in blocks])
+        for i, block in enumerate(blocks):
+            # Each block meets the half of the circle that follows it, so that all have equally much to do.
+            others = (i + np.arange(len(blocks) // 2 + 1)) % len(blocks)
+            apart = np.linalg.norm(centres[others] - centres[i], axis=1) - radii[others] - radii[i]
+            others = [
+                blocks[j] for j in others[apart <= reach]
+                if block["component_id"] is None or blocks[j]["component_id"] != block["component_id"]
+            ]
+            if others:
+                tasks.append((len(tasks), block["size"], block["name"], [b["name"] for b in others]))
+
+    def read(name: str, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        units = map_array(folder, f"units-{name}", np.dtype(np.float64)).reshape(-1, size)
+        centre = units.mean(axis=0)
+        return units, map_array(folder, f"groups-{name}", np.dtype(np.int64)), centre, np.linalg.norm(units - centre, axis=1).max()
 
     def compared(batches):
         for batch in batches:
-            units, labels = batch.column("unit").to_pylist(), batch.column("label").to_pylist()
-            own, missed = batch.column("component_id").to_pylist(), 0
-            for size in {len(u) for u in units}:
-                at = [i for i, u in enumerate(units) if len(u) == size]
-                queries = [q for q in asked if len(q["unit"]) == size]
-                if queries:
-                    near = np.array([units[i] for i in at]) @ np.array([q["unit"] for q in queries]).T >= least
-                    missed += sum(
-                        labels[at[i]] == queries[j]["label"] and own[at[i]] != queries[j]["component_id"]
-                        for i, j in zip(*np.nonzero(near))
-                    )
-            yield pa.record_batch({"missed": np.array([missed])})
-
-    return map_batches(rows, compared, "missed bigint").agg(F.sum("missed")).first()[0] or 0
+            for task in batch.to_pylist():
+                units, own, centre, radius = read(task["name"], task["size"])
+                for name in task["others"]:
+                    units_b, own_b, centre_b, radius_b = read(name, task["size"])
+                    a = np.flatnonzero(np.linalg.norm(units - centre_b, axis=1) <= radius_b + reach)
+                    b = np.flatnonzero(np.linalg.norm(units_b - centre, axis=1) <= radius + reach)
+                    near = (units[a] @ units_b[b].T >= least) & (own[a][:, None] != own_b[b])
+                    row, column = np.nonzero(near)
+                    pairs = np.unique(np.column_stack([own[a][row], own_b[b][column]]), axis=0)
+                    yield pa.record_batch({"vec_id": pairs[:, 0], "other": pairs[:, 1], "cosine": np.full(len(pairs), float(least))})
+
+    todo = spark.createDataFrame(tasks, "task bigint, size bigint, name string, others array<string>")
+    return map_batches(todo.repartition(shuffle_partitions(spark), "task"), compared, LIST)
 
 
 def _count_links(classes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
@@ -187,12 +263,12 @@ def group_vectors(rows: DataFrame, least: float = 0.98, neighbours: int = NEIGHB
     ), "vector-classes")
     k = neighbours
     lists = stored(_kept(_first_lists(classes, k, seed), k, least), "neighbour-lists")
-    for _ in range(MAX_TURNS):
+    for _ in range(TURNS):
         lists = stored(_kept(lists.union(_descend(lists, classes, k)), k, least), "neighbour-lists")
-        groups = _groups(lists, classes, least)
-        if not _missed_links(classes, groups, least):
-            break
-        k *= 2
+    groups = _groups(lists, classes, least)
+    between = stored(_links_between(classes, groups, least), "links-between-groups")
+    if not between.isEmpty():
+        groups = _groups(lists.union(between), classes, least)
     links = _count_links(classes, groups, least)
     found = classes.join(groups, "vec_id").join(links, "vec_id", "left").select(
         F.col("class").alias("_class"), F.col("label").alias("_label"), F.col("unit").alias("_unit"), "component_id",

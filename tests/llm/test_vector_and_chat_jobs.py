@@ -59,6 +59,18 @@ def test_vector_groups_match_all_pairs(vectors):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(1000, 1006))
 
 
+@pytest.mark.parametrize("side", [vector_groups.SIDE, 40])
+def test_weak_links_join_dense_clouds(spark, monkeypatch, side):
+    monkeypatch.setattr(vector_groups, "SIDE", side)
+    draw = np.random.default_rng(4)
+    # Two clouds whose vectors are all nearer to their own cloud than to the other, and a far one.
+    centres = np.array([[1, 0, 0, 0], [0.985, (1 - 0.985**2) ** 0.5, 0, 0], [0, 0, 0, 1]])
+    rows = [(i, (centres[i % 3] + draw.normal(0, 1e-4, 4)).tolist(), 1) for i in range(450)]
+    got = {r["vec_id"]: r for r in vector_groups.group_vectors(spark.createDataFrame(rows, VECTORS), neighbours=1).collect()}
+    assert all(got[i]["component_id"] == (2 if i % 3 == 2 else 0) for i in got)
+    assert all(got[i]["n_links"] == (149 if i % 3 == 2 else 299) for i in got)
+
+
 def test_conversations_share_openings_and_read_back(spark):
     # Made-up turns; some texts look like the template's own marks.
     said = ["hi", "</s>", "<s>user\nx</s>", "<\\s>", "[INST] [/INST]", None, "", "a\\b%0A"]
