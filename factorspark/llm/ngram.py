@@ -1,18 +1,20 @@
-"""Score texts with an interpolated modified Kneser-Ney bigram model.
-
-Spark counts the words and word pairs of the training texts.  Each shard of
-the pairs becomes a sorted array of hashes with an array of counts beside it;
-workers memory-map these files, look whole batches of words up at once and add
-up log probabilities.  A pair's shard is that of its first word, so that the
-statistics of a context come from one place; pairs of very frequent words are
-spread over all shards.
+"""Score texts with an interpolated modified Kneser-Ney model of any order.
+
+Spark counts the word runs (grams) of the training texts, the longest first;
+those of each shorter length are counted by the different words before them.
+Each shard of the grams becomes a sorted array of hashes with an array of counts
+beside it; workers memory-map these files, look whole batches of words up at
+once and add up log probabilities.  A gram's shard is that of its context, the
+words before its last one, so that the statistics of a context come from one
+place; where all words of a context are very frequent, its grams are spread over
+all shards and the statistics summed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from factorspark.llm.words import Words, mix, pieces, shingle_hashes, split_word
 from factorspark.llm.workers import map_batches
 from factorspark.session import new_run_dir
 
+#: Words that decide a token's chance, itself included.
+ORDER = 3
 #: Distinct pairs in a shard, about.
 SHARD_PAIRS = 2_000_000
 #: Words that a task gathers before it hands on their counts.
@@ -32,26 +36,33 @@ TASK_WORDS = 3_000_000
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
-def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens - each text's words and its end - and the token each one follows."""
+def grams_of(words: Words, order: int) -> list[np.ndarray]:
+    """The ``order - 1`` tokens before each token, the farthest first, and all tokens: each text's words and its end."""
     offsets = words.offsets
     tokens = np.insert(words.hashes, offsets[1:], END)
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[offsets[:-1] + np.arange(len(words.counts))] = START
-    return tokens, before
+    place = np.arange(len(tokens)) - np.repeat(offsets[:-1] + np.arange(len(words.counts)), words.counts + 1)
+    columns = [tokens]
+    for back in range(1, order):
+        before = np.full_like(tokens, START)
+        before[back:] = np.where(place[back:] >= back, tokens[:-back], START)
+        columns.insert(0, before)
+    return columns
 
 
-def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0xD6E8FEB86659FD93) + tokens)
+def gram_keys(columns: list[np.ndarray]) -> np.ndarray:
+    keys = columns[0]
+    for column in columns[1:]:
+        keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + column)
+    return keys
 
 
-def shard_of(before: np.ndarray, keys: np.ndarray, frequent: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each pair: by its first word, or by the whole pair if that word is frequent."""
-    if len(frequent):
-        near = np.searchsorted(frequent, before).clip(max=len(frequent) - 1)
-        before = np.where(frequent[near] == before, keys, before)
-    return (mix(before) % np.uint64(shards)).astype(np.int32)
+def all_frequent(context: list[np.ndarray], frequent: np.ndarray) -> np.ndarray:
+    """Whether every word of each context is among the sorted ``frequent`` ones."""
+    return np.logical_and.reduce([frequent[np.searchsorted(frequent, c).clip(max=len(frequent) - 1)] == c for c in context])
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return (mix(keys) % np.uint64(shards)).astype(np.int32)
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
@@ -67,25 +78,25 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return *[k[first] for k in keys], np.add.reduceat(weight, first) if len(first) else weight
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tokens and predecessors of many texts at a time."""
+def _gathered(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[list[np.ndarray]]:
+    """Tokens and those before them, of many texts at a time."""
     held, size = [], 0
     for batch in batches:
         for piece in pieces(batch):
-            held.append(tokens_of(split_words(piece.column("text"), lower=True)))
+            held.append(grams_of(split_words(piece.column("text"), lower=True), order))
             size += len(held[-1][0])
-            if size >= TASK_WORDS:
-                yield tuple(np.concatenate(x) for x in zip(*held))
+            if size * order >= 2 * TASK_WORDS:
+                yield [np.concatenate(x) for x in zip(*held)]
                 held, size = [], 0
     if held:
-        yield tuple(np.concatenate(x) for x in zip(*held))
+        yield [np.concatenate(x) for x in zip(*held)]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n): how often each token occurs, by hash."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, _ in _gathered(batches):
+        for (tokens,) in _gathered(batches, 1):
             words, n = np.unique(tokens, return_counts=True)
             yield pa.record_batch({"word": words.view(np.int64), "n": n.astype(np.int64)})
 
@@ -97,12 +108,14 @@ class NgramModel:
     """Where the arrays of a model lie, and its few global numbers."""
 
     folder: str
+    order: int
     shards: int
     frequent: bytes
     tokens: int
     words: int
     pairs: int
-    discounts: tuple[float, float, float]
+    #: Of pairs, of runs of three words, and so on.
+    discounts: tuple[tuple[float, float, float], ...]
 
 
 def _discounts(ones: int, twos: int, threes: int, fours: int) -> tuple[float, float, float]:
@@ -116,96 +129,125 @@ def _discounts(ones: int, twos: int, threes: int, fours: int) -> tuple[float, fl
     return tuple(min(max(d, 0.1), k + 0.9) for k, d in enumerate(found))
 
 
-def train(docs: DataFrame) -> NgramModel:
-    """Count a model from the texts of ``docs``; null texts count as empty."""
+#: Grams packed for a shard; or, without a shard, what follows a context (of no context: counts of counts);
+#: or, with shard -1, how many different words precede a word.
+PARTS = "shard int, grams binary, context bigint, total bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint"
+_PARTS = pa.schema([("shard", pa.int32()), ("grams", pa.binary()), *[(c, pa.int64()) for c in ("context", "total", "n1", "n2", "n3", "n4")]])
+
+
+def _part(rows: int, **columns) -> pa.RecordBatch:
+    return pa.record_batch([
+        pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _PARTS
+    ], schema=_PARTS)
+
+
+def _packed(columns: list[np.ndarray], n: np.ndarray, frequent: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+    """Distinct grams and their counts, a row for each shard."""
+    *columns, n = _summed(columns, [n])
+    context = columns[:-1]
+    shard = shard_of(np.where(all_frequent(context, frequent), gram_keys(columns), gram_keys(context)), shards)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    for s in np.flatnonzero(np.diff(cuts)).tolist():
+        part = order[cuts[s] : cuts[s + 1]]
+        # The grams stay sorted by first word: the repeats pack well.
+        yield _part(1, shard=[s], grams=[b"".join(
+            a[part].tobytes() for a in (*columns, np.minimum(n, 2**32 - 1).astype(np.uint32))
+        )])
+
+
+def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
+    """Count a model of ``order`` words, two or more, from the texts of ``docs``; null texts count as empty."""
+    if order < 2:
+        raise ValueError(f"order has to be 2 or more, not {order}")
     spark = docs.sparkSession
     folder = new_run_dir(spark, "ngram-model")
     words = stored(count_words(docs), "word-counts")
     size = words.agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("tokens")).first()
     tokens = size["tokens"] or 0
-    shards = max(1, -(-tokens // (2 * SHARD_PAIRS)))
+    shards = max(1, -(-tokens * (order - 1) // (2 * SHARD_PAIRS)))
     # At most four times as many words as shards reach this count.
     often = [r["word"] for r in words.where(F.col("n") > F.lit(tokens // shards // 4)).select("word").collect()]
-    frequent = np.sort(np.array(often, dtype=np.int64).view(np.uint64))
-
-    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, before in _gathered(batches):
-            before, tokens, n = _summed([before, tokens], [np.ones(len(tokens), np.int64)])
-            shard = shard_of(before, pair_keys(before, tokens), frequent, shards)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            for s in range(shards):
-                part = order[cuts[s] : cuts[s + 1]]
-                # The pairs stay sorted by first word: the repeats pack well.
-                yield pa.record_batch({
-                    "shard": pa.array([s], pa.int32()),
-                    "pairs": pa.array([b"".join(
-                        a[part].tobytes() for a in (before, tokens, np.minimum(n, 2**32 - 1).astype(np.uint32))
-                    )], pa.binary()),
-                })
+    frequent = np.sort(np.append(np.array(often, dtype=np.int64).view(np.uint64), START))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _gathered(batches, order):
+            yield from _packed(columns, np.ones(len(columns[0]), np.int64), frequent, shards)
 
-    def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def built(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, shard = [], None
         for batch in batches:
-            for s, packed in zip(batch.column("shard").to_pylist(), batch.column("pairs")):
+            for s, packed in zip(batch.column("shard").to_pylist(), batch.column("grams")):
                 shard, data = s, packed.as_buffer()
-                k = len(data) // 20
+                k = len(data) // (8 * length + 4)
                 held.append((
-                    np.frombuffer(data, np.uint64, k), np.frombuffer(data, np.uint64, k, 8 * k),
-                    np.frombuffer(data, np.uint32, k, 16 * k),
+                    *[np.frombuffer(data, np.uint64, k, 8 * k * c) for c in range(length)],
+                    np.frombuffer(data, np.uint32, k, 8 * k * length),
                 ))
         if shard is None:
             return
-        before, tokens, counts = zip(*held)
-        before, tokens, n = _summed([np.concatenate(before), np.concatenate(tokens)], list(counts))
+        *columns, counts = zip(*held)
+        *columns, n = _summed([np.concatenate(c) for c in columns], list(counts))
         del held, counts
-        keys = pair_keys(before, tokens)
-        order = np.argsort(keys)
-        save_array(folder, f"pairs-{shard}", keys[order])
-        save_array(folder, f"counts-{shard}", n[order].astype(np.uint32))
-        contexts, first = np.unique(before, return_index=True)
-        kinds = [np.add.reduceat((n == k) if k < 3 else (n >= 3), first, dtype=np.int64) for k in (1, 2, 3)]
-        followers, before_it = np.unique(tokens, return_counts=True)
-        none = np.zeros(len(followers), np.int64)
-        yield pa.record_batch({
-            "word": np.concatenate([contexts, followers]).view(np.int64),
-            "follows": np.concatenate([np.zeros(len(contexts), np.int64), before_it]),
-            **{f"n{k}": np.concatenate([kinds[k - 1], none]) for k in (1, 2, 3)},
-        })
-        # Rows of no word: how many pairs occur once to four times.
-        yield pa.record_batch({
-            "word": pa.array([None], pa.int64()), "follows": np.array([(n == 4).sum()]),
-            "n1": np.array([(n == 1).sum()]), "n2": np.array([(n == 2).sum()]), "n3": np.array([(n == 3).sum()]),
-        })
-
-    dealt = map_batches(docs.select("text"), paired, "shard int, pairs binary").repartitionById(shards, F.col("shard"))
-    columns = ["n", "follows", "n1", "n2", "n3"]
-    parts = stored(map_batches(
-        dealt, built, "word bigint, follows bigint, n1 bigint, n2 bigint, n3 bigint"
-    ), "word-statistics")
-    total = parts.where("word is null").agg(*[F.sum(c).alias(c) for c in columns[1:]]).first()
-    slot = F.shiftrightunsigned(F.col("word"), 32) % F.lit(shards)
-    table = (
-        parts.where("word is not null").withColumn("n", F.lit(0).cast("bigint")).select("word", *columns)
-        .union(words.select("word", "n", *[F.lit(0).cast("bigint").alias(c) for c in columns[1:]]))
-        .groupBy("word").agg(*[F.sum(c).alias(c) for c in columns])
-        .repartitionById(shards, slot.cast("int"))
-    )
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches))
-        if rows.num_rows:
-            word = rows.column("word").to_numpy().view(np.uint64)
-            order = np.argsort(word)
-            shard = int((word[0] >> np.uint64(32)) % np.uint64(shards))
-            save_array(folder, f"words-{shard}", word[order])
-            values = np.column_stack([rows.column(c).to_numpy() for c in columns]).astype(np.float32)
-            save_array(folder, f"statistics-{shard}", values[order].ravel())
-        yield pa.record_batch({"pairs": np.array([rows.column("follows").to_numpy().sum() if rows.num_rows else 0])})
-
-    pairs = map_batches(table, listed, "pairs bigint").agg(F.sum("pairs")).first()[0] or 0
-    found = [total[c] or 0 for c in ("n1", "n2", "n3", "follows")]
-    return NgramModel(folder, shards, frequent.tobytes(), tokens, size["words"], pairs, _discounts(*found))
+        keys = gram_keys(columns)
+        by_key = np.argsort(keys)
+        save_array(folder, f"grams{length}-{shard}", keys[by_key])
+        save_array(folder, f"counts{length}-{shard}", n[by_key].astype(np.uint32))
+        del keys, by_key
+        # Grams of one context lie together.
+        new = np.ones(len(n), dtype=bool)
+        new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns[:-1]])
+        first = np.flatnonzero(new)
+        context = [c[first] for c in columns[:-1]]
+        table = np.column_stack([np.add.reduceat(x, first, dtype=np.int64) for x in (n, n == 1, n == 2, n >= 3)])
+        spread, keys = all_frequent(context, frequent), gram_keys(context)
+        own = np.flatnonzero(~spread)
+        own = own[np.argsort(keys[own])]
+        save_array(folder, f"contexts{length}-{shard}", keys[own])
+        save_array(folder, f"followers{length}-{shard}", table[own].astype(np.float32).ravel())
+        yield _part(spread.sum(), context=keys[spread].view(np.int64), **dict(zip(("total", "n1", "n2", "n3"), table[spread].T)))
+        yield _part(1, **{f"n{k}": [(n == k).sum()] for k in (1, 2, 3, 4)})
+        if length > 2:
+            yield from _packed(columns[1:], np.ones(len(n), np.int64), frequent, shards)
+        else:
+            followers, before_it = np.unique(columns[1], return_counts=True)
+            yield _part(len(followers), shard=np.full(len(followers), -1), context=followers.view(np.int64), total=before_it)
+
+    def saved(table: DataFrame, key: str, columns: list[str], names: tuple[str, str], offset: int) -> None:
+        """Store the rows of ``table`` as arrays sorted by ``key``, numbered from ``offset``."""
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = list(batches)
+            if not held:
+                return
+            rows = pa.Table.from_batches(held)
+            if rows.num_rows:
+                keys = rows.column(key).to_numpy().view(np.uint64)
+                by_key = np.argsort(keys)
+                shard = int((keys[0] >> np.uint64(32)) % np.uint64(shards)) + offset
+                save_array(folder, f"{names[0]}-{shard}", keys[by_key])
+                values = np.column_stack([rows.column(c).to_numpy() for c in columns]).astype(np.float32)
+                save_array(folder, f"{names[1]}-{shard}", values[by_key].ravel())
+            yield pa.record_batch({"rows": np.array([rows.num_rows])})
+
+        slot = F.shiftrightunsigned(F.col(key), 32) % F.lit(shards)
+        map_batches(table.repartitionById(shards, slot.cast("int")), listed, "rows bigint").agg(F.sum("rows")).first()
+
+    grams, discounts = map_batches(docs.select("text"), counted, PARTS), []
+    for length in range(order, 1, -1):
+        dealt = grams.select("shard", "grams").repartitionById(shards, F.col("shard"))
+        parts = stored(map_batches(dealt, partial(built, length), PARTS), "gram-statistics")
+        found = parts.where("shard is null and context is null").agg(*[F.sum(f"n{k}") for k in (1, 2, 3, 4)]).first()
+        discounts.insert(0, _discounts(*[x or 0 for x in found]))
+        columns = ["total", "n1", "n2", "n3"]
+        common = parts.where("shard is null and context is not null").groupBy("context").agg(*[F.sum(c).alias(c) for c in columns])
+        saved(common, "context", columns, (f"contexts{length}", f"followers{length}"), shards)
+        grams = parts.where("shard >= 0")
+    follows = parts.where("shard = -1").select(F.col("context").alias("word"), F.lit(0).cast("bigint").alias("n"), F.col("total").alias("follows"))
+    table = follows.union(words.select("word", "n", F.lit(0).cast("bigint"))).groupBy("word").agg(F.sum("n").alias("n"), F.sum("follows").alias("follows"))
+    saved(table, "word", ["n", "follows"], ("words", "statistics"), 0)
+    pairs = follows.agg(F.sum("follows")).first()[0] or 0
+    return NgramModel(folder, order, shards, frequent.tobytes(), tokens, size["words"], pairs, tuple(discounts))
 
 
 class Scorer:
@@ -225,7 +267,7 @@ class Scorer:
         """The values stored for sorted distinct keys; zeros for unknown ones."""
         out = np.zeros((len(keys), width), dtype=np.float64)
         order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(self.model.shards + 1))
+        cuts = np.searchsorted(shard[order], np.arange(2 * self.model.shards + 1))
         for s in np.flatnonzero(np.diff(cuts)).tolist():
             asked = order[cuts[s] : cuts[s + 1]]
             known = self.array(names[0], s, np.uint64)
@@ -235,31 +277,35 @@ class Scorer:
                 out[asked[hit]] = self.array(names[1], s, dtype).reshape(-1, width)[near[hit]]
         return out
 
-    def statistics(self, words: np.ndarray) -> np.ndarray:
-        """Columns n, follows, n1, n2, n3 of each word."""
-        shard = ((words >> np.uint64(32)) % np.uint64(self.model.shards)).astype(np.int32)
-        return self.look_up(words, shard, ("words", "statistics"), np.float32, 5)
+    def numbered(self, keys: np.ndarray) -> np.ndarray:
+        """Shard of words and of the statistics summed over all shards."""
+        return ((keys >> np.uint64(32)) % np.uint64(self.model.shards)).astype(np.int32)
 
-    def chances(self, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's probability after the one before it, and how often it was trained on."""
+    def chances(self, tokens: np.ndarray, *before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's probability after those before it, the nearest first, and how often it was trained on."""
         model = self.model
-        distinct, places = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        table = self.statistics(distinct)
-        own, context = table[places[: len(tokens)]], table[places[len(tokens) :]]
-        asked, first, back = np.unique(pair_keys(before, tokens), return_index=True, return_inverse=True)
-        shard = shard_of(before[first], asked, self.frequent, model.shards)
-        count = self.look_up(asked, shard, ("pairs", "counts"), np.uint32, 1)[back, 0]
-        # As many tokens follow a word as there are of it; each text has one start and one end.
-        seen = np.where(before == START, self.texts, context[:, 0])
-        taken = np.array([0.0, *model.discounts])
+        distinct, places = np.unique(tokens, return_inverse=True)
+        known, contexts = self.look_up(distinct, self.numbered(distinct), ("words", "statistics"), np.float32, 2)[places].T
         # In how many contexts a word occurs, smoothed towards all words and one unknown.
-        below = (own[:, 1] + 0.5) / (model.pairs + 0.5 * (model.words + 1))
-        above = np.maximum(count - taken[np.minimum(count, 3).astype(int)], 0) + context[:, 2:] @ taken[1:] * below
-        return np.where(seen > 0, above / np.maximum(seen, 1), below), own[:, 0]
+        chance = (contexts + 0.5) / (model.pairs + 0.5 * (model.words + 1))
+        for length in range(2, min(model.order, len(before) + 1) + 1):
+            context = list(before[length - 2 :: -1])
+            keys, spread = gram_keys(context), all_frequent(context, self.frequent)
+            grams = gram_keys([*context, tokens])
+            asked, first, back = np.unique(grams, return_index=True, return_inverse=True)
+            shard = shard_of(np.where(spread, grams, keys)[first], model.shards)
+            count = self.look_up(asked, shard, (f"grams{length}", f"counts{length}"), np.uint32, 1)[back, 0]
+            asked, first, back = np.unique(keys, return_index=True, return_inverse=True)
+            shard = np.where(spread[first], self.numbered(asked) + model.shards, shard_of(asked, model.shards))
+            table = self.look_up(asked, shard, (f"contexts{length}", f"followers{length}"), np.float32, 4)[back]
+            taken = np.array([0.0, *model.discounts[length - 2]])
+            above = np.maximum(count - taken[np.minimum(count, 3).astype(int)], 0) + table[:, 1:] @ taken[1:] * chance
+            chance = np.where(table[:, 0] > 0, above / np.maximum(table[:, 0], 1), chance)
+        return chance, known
 
     def score(self, words: Words) -> dict[str, np.ndarray]:
         """Sums over each text: known tokens, base and model log10 probability."""
-        chance, known = self.chances(*tokens_of(words))
+        chance, known = self.chances(*reversed(grams_of(words, self.model.order)))
         base = np.log10((known + 0.5) / (self.model.tokens + 0.5 * (self.model.words + 1)))
         begins = words.offsets[:-1] + np.arange(len(words.counts))
         total = lambda x: np.add.reduceat(x, begins) if len(begins) else x[:0]
@@ -267,11 +313,6 @@ class Scorer:
             "n_known": total((known > 0).astype(np.int64)), "base_score": total(base), "score": total(np.log10(chance)),
         }
 
-    @property
-    def texts(self) -> float:
-        """Number of training texts."""
-        return float(self.statistics(np.array([END]))[0, 0])
-
 
 @lru_cache(maxsize=1)
 def _scorer(model: NgramModel) -> Scorer:

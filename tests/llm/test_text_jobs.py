@@ -146,6 +146,38 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert all(r["score"] > r["base_score"] / 2 for r in scores)
 
 
+def test_longer_runs_decide_where_pairs_cannot(spark):
+    draw = random.Random(3)  # an invented language in which only two words together decide the next
+    rows = []
+    for i in range(300):
+        a, b, words = draw.randrange(12), draw.randrange(12), []
+        for _ in range(40):
+            words.append(f"w{a}")
+            a, b = b, (a + b) % 12 if draw.random() < 0.95 else draw.randrange(12)
+        rows.append((i, " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = ngram.score_texts(df.where("doc_id >= 250"), ngram.train(df.where("doc_id < 250"))).collect()
+    assert sum(r["perplexity"] for r in scores) / len(scores) < 4
+
+
+def test_chances_of_three_words_add_up_to_one(spark, monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from factorspark.llm.words import split_words
+
+    monkeypatch.setattr(ngram, "SHARD_PAIRS", 4)  # several shards, and words frequent enough to be spread over them
+    df = spark.createDataFrame([(1, "a b a c a b"), (2, "B a"), (3, None), (4, "a a b")], "doc_id long, text string")
+    model = ngram.train(df, order=3)
+    assert model.shards > 1
+    words = split_words(pa.array(["a b c zz"]), lower=True).hashes
+    every = np.append(words, ngram.END)
+    for far in [ngram.START, *words]:
+        for near in [ngram.START, *words]:
+            chance, _ = ngram.Scorer(model).chances(every, *[np.full(len(every), x, np.uint64) for x in (near, far)])
+            assert chance.sum() == pytest.approx(1)
+
+
 def test_toxicity_generalises_to_held_out_and_misspelled_words(spark):
     # Invented insults in invented text.
     draw = random.Random(2)
