@@ -1,10 +1,10 @@
 """Cut passages that repeat across documents.
 
-Documents are parsed relative to the documents before them: going through a
-text from left to right, the longest stretch whose every window of words stands
-in an earlier document becomes a factor, and factors are cut.  As neighbouring
-windows share all words but one, a factor is also checked across the places
-where the earlier document that it copies changes.
+A word is cut if it lies in a window of words that also stands in an earlier
+document.  Windows are found by joining their hashes; texts are not parsed into
+factors relative to reference blocks.  A word lies in a repeated stretch of at
+least a window's length exactly if such a window covers it, and windows can be
+looked up independently of each other.
 
 The reference is an index of windows, spread over hash blocks, that names the
 first document of each.  Most windows occur once and never reach it: each
