@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorspark.llm import ann, bpe, mixing, neardup, ngram, passages, toxicity, url_filter, vector_groups
+from factorspark.llm import ann, bpe, main_text, mixing, neardup, ngram, passages, toxicity, url_filter, vector_groups
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +22,11 @@ def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(table(spark, folder, "pages"))
 
 
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(table(spark, folder, "pages"))
+
+
 def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of their decoded text."""
     return bpe.encode_and_decode(table(spark, folder, "documents"), bpe.read_vocabulary()).select(
