@@ -72,3 +72,12 @@ def test_world_stream_equals_sample_marginals(spark, folder, tmp_path):
     got = stream_sample_marginals(spark, str(source), str(tmp_path / "out"), sweeps, files_per_batch=1)
     want = sample_marginals(select_samples(tables.distinct_worlds(worlds), 5, 1, 1))
     assert _bag(got.collect()) == _bag(want.collect())
+
+
+def test_jobs_stream_tables_of_a_single_file(spark, folder):
+    lines = jobs.stream_factor_intake(spark, folder)
+    assert lines.count() == jobs.raw_factor_lines(spark, folder).count()
+    merged = jobs.stream_evidence_upsert(spark, folder)
+    assert _bag(merged.collect()) == _bag(jobs.evidence_upsert(spark, folder).select(*merged.columns).collect())
+    shares = jobs.stream_sample_marginals(spark, folder)
+    assert _bag(shares.collect()) == _bag(jobs.sample_marginals(spark, folder).collect())
