@@ -7,10 +7,10 @@ Two readings of the factor functions exist side by side:
 * ``compat``: the original program's formulas, kept for parity: only
   implication, flags ignored, only the first two arguments count.
 
-Everything is a join of edges with world rows followed by aggregates keyed by
-(world, factor): factor groups are bounded by the arity, and the per-variable
-sums are partially aggregated before they shuffle, so hub variables do not
-concentrate work in one task.
+Stored worlds are packed into bits (:mod:`factorspark.operators.worldbits`), so
+that each edge is joined and shuffled once for all of them.  Factor groups are
+bounded by the arity, and sums by variable or world are partially aggregated
+before they shuffle.
 """
 
 from __future__ import annotations
@@ -19,14 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorspark.functions.logic import IMPLY, argument_truth, compat_implication, factor_value
-from factorspark.operators.joins import join_split_hot
-
-WORLD_KEYS = ("chain", "sweep")
-
-
-def _edge_world_rows(edges: DataFrame, worlds: DataFrame, hot_variable_ids: list | None = None) -> DataFrame:
-    w = worlds.select("chain", "sweep", "variable_id", "value")
-    return join_split_hot(edges, w, "variable_id", "inner", hot_variable_ids)
+from factorspark.operators.worldbits import factor_words, factor_words_compat, pack_worlds, unpacked
 
 
 def evaluate_factors(edges: DataFrame, worlds: DataFrame, hot_variable_ids: list | None = None) -> DataFrame:
@@ -37,31 +30,8 @@ def evaluate_factors(edges: DataFrame, worlds: DataFrame, hot_variable_ids: list
     variable_id, value).  A factor with an argument missing from a world
     gets no row for that world.
     """
-    ew = _edge_world_rows(edges, worlds, hot_variable_ids)
-    truth = argument_truth(F.col("value"), F.col("positive"))
-    body = F.col("position") < F.col("arity") - 1
-    head = F.col("position") == F.col("arity") - 1
-    per_factor = ew.groupBy("chain", "sweep", "factor_id").agg(
-        F.count(F.lit(1)).alias("_present"),
-        F.first("arity").alias("arity"),
-        F.first("func").alias("func"),
-        F.first("weight_id").alias("weight_id"),
-        F.first("weight").alias("weight"),
-        F.sum(truth.cast("int")).alias("_true_all"),
-        F.sum((truth & body).cast("int")).alias("_true_body"),
-        F.max(F.when(head, truth)).alias("_head"),
-    )
-    return per_factor.where(F.col("_present") == F.col("arity")).select(
-        "chain",
-        "sweep",
-        "factor_id",
-        "func",
-        "weight_id",
-        "weight",
-        factor_value(
-            F.col("func"), F.col("arity"), F.col("_true_all"), F.col("_true_body"), F.col("_head")
-        ).alias("factor_value"),
-    )
+    packed = pack_worlds(worlds)
+    return unpacked(factor_words(edges, packed, hot_variable_ids), packed)
 
 
 def evaluate_factors_compat(edges: DataFrame, worlds: DataFrame, hot_variable_ids: list | None = None) -> DataFrame:
@@ -71,23 +41,8 @@ def evaluate_factors_compat(edges: DataFrame, worlds: DataFrame, hot_variable_id
     of 1 the value is the first argument's, otherwise it is ``x1 -> x2``.
     Only the first two slots are read, so only they are joined.
     """
-    first_two = edges.where((F.col("func") == IMPLY) & (F.col("position") < 2))
-    ew = _edge_world_rows(first_two, worlds, hot_variable_ids)
-    x = (F.col("value") == 1.0)
-    per_factor = ew.groupBy("chain", "sweep", "factor_id").agg(
-        F.first("weight_id").alias("weight_id"),
-        F.first("weight").alias("weight"),
-        F.first("edge_count").alias("edge_count"),
-        F.max(F.when(F.col("position") == 0, x)).alias("_x1"),
-        F.max(F.when(F.col("position") == 1, x)).alias("_x2"),
-    )
-    unary = F.coalesce(F.col("edge_count") == 1, F.lit(False))
-    value = F.when(unary, F.col("_x1").cast("int")).otherwise(
-        F.when(F.col("_x1").isNotNull() & F.col("_x2").isNotNull(), compat_implication(F.col("_x1"), F.col("_x2")))
-    )
-    return per_factor.select(
-        "chain", "sweep", "factor_id", "weight_id", "weight", value.alias("factor_value")
-    ).where(F.col("factor_value").isNotNull())
+    packed = pack_worlds(worlds)
+    return unpacked(factor_words_compat(edges, packed, hot_variable_ids), packed).drop("func")
 
 
 # --------------------------------------------------------------------------

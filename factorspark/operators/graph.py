@@ -168,6 +168,7 @@ class FactorGraph:
     ``edges``: one row per (factor, argument position) with both endpoints'
     attributes and the factor's arity.
     ``quarantine``: table, entity_id, reason for every rejected line.
+    ``hubs``: variables on very many edges, for joins that have to split them.
     """
 
     weights: DataFrame
@@ -175,6 +176,7 @@ class FactorGraph:
     factors: DataFrame
     edges: DataFrame
     quarantine: DataFrame
+    hubs: tuple[int, ...] = ()
 
 
 def _id_line_stats(lines: DataFrame, key: str, cols: list[str]) -> DataFrame:
@@ -362,7 +364,7 @@ def load_factor_graph(
         )
     )
     quarantine = _stage(quarantine, out_dir, "quarantine")
-    return FactorGraph(weights, variables, factors, edges.select(*EDGE_COLUMNS), quarantine)
+    return FactorGraph(weights, variables, factors, edges.select(*EDGE_COLUMNS), quarantine, tuple(hot_v))
 
 
 # --------------------------------------------------------------------------

@@ -28,6 +28,7 @@ from factorspark.operators.exact import exact_component_marginals as _exact
 from factorspark.operators.learning import learn_weights, learn_weights_compat as _learn_compat
 from factorspark.operators.sampling import gibbs_sample, initial_world as _initial_world
 from factorspark.operators.sampling import resample_world as _resample_world, resume_compat_run
+from factorspark.operators.worldbits import pack_worlds, rule_pulls
 from factorspark.plans import inference as inf
 from factorspark.session import new_run_dir
 from factorspark.sources import derived, tables
@@ -289,35 +290,52 @@ def most_uncertain_variables(spark, folder):
     return prof.most_uncertain_variables(sample_marginals(spark, folder), clean_graph(spark, folder).variables)
 
 
+def _all_worlds(spark, folder):
+    """Stored worlds as they are; packing them counts repeated rows once."""
+    return tables.read_worlds(spark, _path(folder, "fg_worlds"))
+
+
 def evaluate_factors_standard(spark, folder):
-    values = ev.evaluate_factors(clean_graph(spark, folder).edges, stored_worlds(spark, folder))
+    g = clean_graph(spark, folder)
+    values = ev.evaluate_factors(g.edges, _all_worlds(spark, folder), g.hubs)
     return values.select("chain", "sweep", "factor_id", "weight_id", "weight", "factor_value")
 
 
 def evaluate_connective_factors(spark, folder):
-    values = ev.evaluate_factors(clean_graph(spark, folder).edges, stored_worlds(spark, folder))
-    return values.where(F.col("func").isin(1, 2, 3, 4)).select(
+    g = clean_graph(spark, folder)
+    connectives = g.edges.where(F.col("func").isin(1, 2, 3, 4))
+    values = ev.evaluate_factors(connectives, _all_worlds(spark, folder), g.hubs)
+    return values.select(
         "chain", "sweep", "factor_id", "func", "weight_id", "weight", "factor_value"
     )
 
 
 def evaluate_factors_compat(spark, folder):
-    return ev.evaluate_factors_compat(clean_graph(spark, folder).edges, stored_worlds(spark, folder))
+    g = clean_graph(spark, folder)
+    return ev.evaluate_factors_compat(g.edges, _all_worlds(spark, folder), g.hubs)
 
 
 def world_scores(spark, folder):
-    worlds = stored_worlds(spark, folder)
-    return ev.world_totals(ev.evaluate_factors_compat(clean_graph(spark, folder).edges, worlds), worlds, "score")
+    g, worlds = clean_graph(spark, folder), _all_worlds(spark, folder)
+    return ev.world_totals(ev.evaluate_factors_compat(g.edges, worlds, g.hubs), worlds, "score")
 
 
 def world_energy_standard(spark, folder):
-    worlds = stored_worlds(spark, folder)
-    return ev.world_totals(ev.evaluate_factors(clean_graph(spark, folder).edges, worlds), worlds, "energy")
+    g, worlds = clean_graph(spark, folder), _all_worlds(spark, folder)
+    return ev.world_totals(ev.evaluate_factors(g.edges, worlds, g.hubs), worlds, "energy")
+
+
+def explain_marginals(spark, folder):
+    """How strongly each weight's factors pull each unknown variable towards 1, over the retained worlds."""
+    g = clean_graph(spark, folder)
+    retained = W.select_samples(_all_worlds(spark, folder), STORED_ITERATIONS, 1, 1, W.STANDARD)
+    return rule_pulls(g.edges, pack_worlds(retained), g.hubs)
 
 
 def _compat_retained_scores(spark, folder):
     worlds = W.select_samples(stored_worlds(spark, folder), STORED_ITERATIONS, 1, 1, W.COMPAT)
-    scores = ev.world_totals(ev.evaluate_factors_compat(clean_graph(spark, folder).edges, worlds), worlds, "score")
+    g = clean_graph(spark, folder)
+    scores = ev.world_totals(ev.evaluate_factors_compat(g.edges, worlds, g.hubs), worlds, "score")
     return worlds, scores
 
 
@@ -333,7 +351,7 @@ def score_weighted_marginals(spark, folder):
 
 def weight_satisfaction_rates(spark, folder):
     g = clean_graph(spark, folder)
-    values = ev.evaluate_factors(g.edges, _retained_standard(spark, folder))
+    values = ev.evaluate_factors(g.edges, _retained_standard(spark, folder), g.hubs)
     return ev.weight_satisfaction(values, g.factors).select(
         "weight_id", F.col("factor_count").cast("bigint").alias("factor_count"), "satisfied_share"
     )
