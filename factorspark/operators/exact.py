@@ -14,8 +14,11 @@ computation inside ``applyInPandas``.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,9 @@ from factorspark.operators.components import connected_components
 
 DEFAULT_MAX_UNKNOWNS = 20
 
+# The enumeration runs on executors, which need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _factor_values(func: int, truths: list[np.ndarray]) -> np.ndarray:
     n = len(truths)
@@ -66,17 +72,8 @@ def enumerate_component(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"variable_id": np.array(ids, dtype=np.int64), "probability": probs.astype(np.float64)})
 
 
-def exact_component_marginals(
-    edges: DataFrame,
-    variables: DataFrame,
-    max_unknowns: int = DEFAULT_MAX_UNKNOWNS,
-    run_dir: str | None = None,
-) -> DataFrame:
-    """(variable_id, component_size, probability) for every variable.
-
-    Evidence gives its value and size 0; unknowns in components larger
-    than ``max_unknowns`` get a NULL probability.
-    """
+def unknown_components(edges: DataFrame, variables: DataFrame, run_dir: str | None = None) -> DataFrame:
+    """(component_id, variable_id, component_size) of the unknowns that factors link."""
     unknowns = variables.where(~F.col("is_evidence")).select("variable_id")
     unknown_edges = edges.join(unknowns, "variable_id", "left_semi")
     first = unknown_edges.groupBy("factor_id").agg(F.min("variable_id").alias("dst"))
@@ -89,7 +86,24 @@ def exact_component_marginals(
     )
     comp = connected_components(links, unknowns, run_dir=run_dir)
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    comp = comp.join(sizes, "component_id")
+    return comp.join(sizes, "component_id")
+
+
+def exact_component_marginals(
+    edges: DataFrame,
+    variables: DataFrame,
+    max_unknowns: int = DEFAULT_MAX_UNKNOWNS,
+    run_dir: str | None = None,
+    components: DataFrame | None = None,
+) -> DataFrame:
+    """(variable_id, component_size, probability) for every variable.
+
+    Evidence gives its value and size 0; unknowns in components larger
+    than ``max_unknowns`` get a NULL probability.  ``components`` are those of
+    :func:`unknown_components`, if they are known already.
+    """
+    comp = unknown_components(edges, variables, run_dir) if components is None else components
+    unknown_edges = edges.where(~F.col("is_evidence"))
     small = comp.where(F.col("component_size") <= max_unknowns)
 
     touching = unknown_edges.select("factor_id").distinct()

@@ -26,8 +26,10 @@ from factorspark.operators.coloring import color_variables as _color_variables
 from factorspark.operators.components import graph_components as _graph_components
 from factorspark.operators.exact import exact_component_marginals as _exact
 from factorspark.operators.learning import learn_weights, learn_weights_compat as _learn_compat
+from factorspark.operators.maximum import most_probable_world as _best_world
 from factorspark.operators.sampling import gibbs_sample, initial_world as _initial_world
 from factorspark.operators.sampling import resample_world as _resample_world, resume_compat_run
+from factorspark.operators.trees import tree_marginals
 from factorspark.operators.worldbits import pack_worlds, rule_pulls
 from factorspark.plans import inference as inf
 from factorspark.session import new_run_dir
@@ -478,6 +480,18 @@ def infer_marginals_tree(spark, folder):
     return inf.infer_marginals(g.edges, g.variables, 16, 8, 1, SEED, 500)
 
 
+def exact_tree_marginals(spark, folder):
+    """Exact marginals of a graph whose linked groups have no cycles, whatever their size."""
+    g = _named_graph(spark, folder, "fg_tree_")
+    return tree_marginals(g.edges, g.variables)
+
+
+def most_probable_world(spark, folder):
+    """One set of values that fits the evidence and the rules best."""
+    g = clean_graph(spark, folder)
+    return _best_world(g.edges, g.variables)
+
+
 def condition_graph_on_evidence(spark, folder):
     """Which factors evidence has settled, and which unknowns the others link."""
     return condition_factors(clean_graph(spark, folder).edges)
