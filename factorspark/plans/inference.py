@@ -40,13 +40,15 @@ def infer_marginals(
 
     Chromatic Gibbs sampling (colouring computed when not given), evidence
     clamped, ``chains`` chains numbered 0..chains-1 pooled over the retained
-    sweeps.  Marginals are written to ``run_dir/marginals``.
+    sweeps.  Marginals are written to ``run_dir/marginals``, and how many rounds a
+    sweep took to ``run_dir/rounds``.
     """
     kept = retained_sweeps(iterations, burn_in, thin, STANDARD)
     spark = edges.sparkSession
     run_dir = (run_dir or new_run_dir(spark, "infer")).rstrip("/")
     run = inference_run(edges, variables, seed, chains, f"{run_dir}/sampling", colors)
     run.sample(iterations)
+    once(lambda: spark.createDataFrame([(run.rounds_per_sweep,)], "rounds_per_sweep int"), spark, f"{run_dir}/rounds")
     known = variables.where("is_evidence").select(
         "variable_id", (F.col("initial_value") == 1.0).cast("double").alias("probability")
     )
