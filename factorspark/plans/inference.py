@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorspark.functions.logic import IMPLY
 from factorspark.operators import evaluate as ev
 from factorspark.operators import graph as G
 from factorspark.operators.learning import learn_weights, learn_weights_compat
@@ -158,8 +159,10 @@ def run_folder(
         out_dir=f"{out_dir}/graph",
     )
     if semantics == COMPAT:
+        # The original knows only variables that an implication names.
+        named = graph.variables.join(graph.edges.where(F.col("func") == IMPLY), "variable_id", "left_semi")
         return infer_marginals_compat(
-            graph.edges, graph.variables, graph.weights, iterations, burn_in, thin, seed, rate, run_dir=out_dir
+            graph.edges, named, graph.weights, iterations, burn_in, thin, seed, rate, run_dir=out_dir
         )
     if epochs:
         return learn_and_infer(

@@ -32,6 +32,7 @@ from factorspark.operators.sampling import resample_world as _resample_world, re
 from factorspark.operators.trees import tree_marginals
 from factorspark.operators.worldbits import pack_worlds, rule_pulls
 from factorspark.plans import inference as inf
+from factorspark.plans.holdout import predict_held_out
 from factorspark.session import new_run_dir
 from factorspark.sources import derived, tables
 from factorspark.sources.sinks import write_and_read_back, write_results
@@ -458,6 +459,14 @@ def learn_and_infer_standard(spark, folder):
     return marginals
 
 
+def predict_held_out_evidence(spark, folder):
+    """Predictions for a tenth of the evidence, hidden from learning and inference, beside its labels."""
+    g = clean_graph(spark, folder)
+    return predict_held_out(
+        g.edges, g.variables, g.weights, 0.1, LEARN_EPOCHS, RUN_ITERATIONS, RUN_BURN_IN, RUN_THIN, SEED, RUN_CHAINS, LEARN_RATE
+    )
+
+
 def _named_graph(spark, folder, prefix):
     """The clean graph whose tables' names begin with ``prefix``."""
     return G.load_factor_graph(
@@ -532,10 +541,13 @@ def supply_reliability_marginals(spark, folder):
 # --------------------------------------------------------------------------
 
 def evidence_upsert(spark, folder):
+    """Merge the feed into the stored variables table: only its changes are written."""
+    from factorspark.streaming.intake import current_variables, store_variables, upsert_evidence_batch
+
     run = new_run_dir(spark, "evidence")
-    merged, rejected = evd.evidence_upsert(clean_variables(spark, folder), evidence_feed(spark, folder))
-    write_results(rejected, f"{run}/quarantine")
-    return write_and_read_back(merged, f"{run}/variables")
+    stored = store_variables(clean_variables(spark, folder), run)
+    upsert_evidence_batch(evidence_feed(spark, folder), 0, stored, run)
+    return current_variables(spark, run)
 
 
 def evidence_conflicts(spark, folder):

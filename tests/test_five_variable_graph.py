@@ -7,6 +7,7 @@ smokes), 2 (A is ill) and 3 (B is ill) are unknown; 4 has no factor.
 from __future__ import annotations
 
 import math
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from factorspark.operators import evaluate as ev
 from factorspark.operators import graph as G
 from factorspark.operators.exact import exact_component_marginals
 from factorspark.operators.learning import learn_weights_compat
-from factorspark.operators.worlds import COMPAT, sample_marginals, select_samples
+from factorspark.operators.sampling import resample_world
+from factorspark.operators.worlds import COMPAT, sample_marginals, sample_traces, select_samples
 from factorspark.sources import tables
 
 WEIGHTS = "0\tfalse\t1.5\n1\tfalse\t1.0\n2\ttrue\t-0.5\n"
@@ -142,3 +144,42 @@ def test_exact_matches_brute_force(graph):
     got = {r["variable_id"]: r["probability"] for r in exact_component_marginals(graph.edges, graph.variables).collect()}
     for i in range(5):
         assert close(got[i], num[i] / total)
+
+
+def bag(df, *columns):
+    return sorted(tuple(r) for r in df.select(*columns).collect())
+
+
+def test_factors_touching_a_variable(spark, graph):
+    named = spark.createDataFrame([(3,), (0,), (0,), (99,)], "variable_id long")
+    assert bag(G.factors_touching(graph.factors, named), "factor_id") == [(10,), (11,), (12,), (13,)]
+
+
+def test_neighbours_with_their_values(spark, graph, worlds):
+    world = worlds.where("sweep = 0")
+    pairs = G.neighbor_values(G.variable_cocluster(graph.edges, include_self=False), world)
+    assert bag(pairs, "factor_id", "variable_id", "neighbor_id", "neighbor_value") == [
+        (10, 0, 2, 0.0), (10, 2, 0, 1.0), (11, 1, 3, 1.0), (11, 3, 1, 0.0),
+        (12, 0, 1, 0.0), (12, 1, 0, 1.0), (13, 0, 1, 0.0), (13, 1, 0, 1.0),
+    ]
+
+
+def test_markov_blanket(spark, graph, worlds):
+    valued = G.neighbor_values(G.variable_cocluster(graph.edges), worlds.where("sweep = 0"))
+    rows = {r["variable_id"]: r for r in G.markov_blanket(valued, graph.edges, graph.factors).collect()}
+    assert rows.keys() == {0, 1, 2, 3}
+    assert [f["factor_id"] for f in rows[1]["factors"]] == [11, 12, 13, 14]
+    assert [tuple(n) for n in rows[1]["neighbors"]] == [(0, True, 1.0), (1, False, 0.0), (3, False, 1.0)]
+
+
+def test_traces_follow_the_sweeps(worlds):
+    assert bag(sample_traces(worlds), "chain", "variable_id", "n_sweeps", "trace") == [
+        (0, v, 4, [float(w[v]) for w in WORLDS]) for v in range(4)
+    ]
+
+
+def test_resampled_values_exceed_the_chance_of_0(spark):
+    given = [(c, v, p0) for c in (0, 1) for v in range(20) for p0 in (0.0, 0.5, 1.0)]
+    rows = resample_world(spark.createDataFrame(given, "chain int, variable_id long, p0 double"), 7, 3).collect()
+    draws = {(c, v): int(md5(f"7:{c}:3:{v}".encode()).hexdigest()[:13], 16) + 0.5 for c, v, _ in given}
+    assert [tuple(r) for r in rows] == [(c, 3, v, float(draws[c, v] / 2**52 > p0)) for c, v, p0 in given]

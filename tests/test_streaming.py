@@ -12,7 +12,9 @@ from factorspark.operators import graph as G
 from factorspark.operators.worlds import retained_sweeps, sample_marginals, select_samples
 from factorspark.plans import jobs
 from factorspark.sources import tables
-from factorspark.streaming.intake import stream_evidence_upsert, stream_factor_intake, stream_sample_marginals
+from factorspark.streaming.intake import (
+    compact_variables, current_variables, stream_evidence_upsert, stream_factor_intake, stream_sample_marginals,
+)
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +62,15 @@ def test_evidence_stream_equals_batch_merge(spark, folder, tmp_path):
     source = tmp_path / "feed"
     _split(feed, str(source), 3)
     got = stream_evidence_upsert(spark, str(source), variables, str(tmp_path / "out"), files_per_batch=1)
-    want, _ = evd.evidence_upsert(variables, feed)
-    assert _bag(got.collect()) == _bag(want.select(*got.columns).collect())
+    want = _bag(evd.evidence_upsert(variables, feed)[0].select(*got.columns).collect())
+    assert _bag(got.collect()) == want
+    out = str(tmp_path / "out")
+    compact_variables(spark, out)
+    assert _bag(current_variables(spark, out).collect()) == want
+    # After compaction too, sending everything once more changes nothing.
+    feed.write.mode("append").parquet(str(source))
+    again = stream_evidence_upsert(spark, str(source), variables, out, files_per_batch=1)
+    assert _bag(again.collect()) == want
 
 
 def test_world_stream_equals_sample_marginals(spark, folder, tmp_path):
