@@ -8,11 +8,14 @@ once and add up log probabilities.  A gram's shard is that of its context, the
 words before its last one, so that the statistics of a context come from one
 place; where all words of a context are very frequent, its grams are spread over
 all shards and the statistics summed.
+
+Words are numbered, the most frequent first, so that most numbers are small.  Grams
+travel as sorted columns of these numbers, compressed: a few bytes each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -22,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorspark.llm.storage import map_array, save_array, stored
-from factorspark.llm.words import Words, mix, pieces, shingle_hashes, split_words
+from factorspark.operators.ordinal import with_global_ordinal
+from factorspark.llm.words import Words, mix, pieces, split_words
 from factorspark.llm.workers import map_batches
 from factorspark.session import new_run_dir
 
@@ -36,29 +40,38 @@ TASK_WORDS = 3_000_000
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
-def grams_of(words: Words, order: int) -> list[np.ndarray]:
-    """The ``order - 1`` tokens before each token, the farthest first, and all tokens: each text's words and its end."""
-    offsets = words.offsets
-    tokens = np.insert(words.hashes, offsets[1:], END)
-    place = np.arange(len(tokens)) - np.repeat(offsets[:-1] + np.arange(len(words.counts)), words.counts + 1)
+#: Numbers of what comes before a text's first word, and of words that the model doesn't know.
+BEFORE, UNKNOWN = np.uint64(0), np.uint64(2**64 - 1)
+#: Hashes that share a starting point in a table of them, about.
+BUCKET = 4
+
+
+def tokens_of(words: Words) -> np.ndarray:
+    """Hashes of each text's words and of its end."""
+    return np.insert(words.hashes, words.offsets[1:], END)
+
+
+def grams_of(tokens: np.ndarray, sizes: np.ndarray, order: int, before: np.uint64 = BEFORE) -> list[np.ndarray]:
+    """The ``order - 1`` tokens before each token, the farthest first, and all tokens; texts have ``sizes`` tokens."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     columns = [tokens]
     for back in range(1, order):
-        before = np.full_like(tokens, START)
-        before[back:] = np.where(place[back:] >= back, tokens[:-back], START)
-        columns.insert(0, before)
+        earlier = np.full_like(tokens, before)
+        earlier[back:] = np.where(place[back:] >= back, tokens[:-back], before)
+        columns.insert(0, earlier)
     return columns
 
 
 def gram_keys(columns: list[np.ndarray]) -> np.ndarray:
-    keys = columns[0]
+    keys = mix(columns[0] + np.uint64(1))
     for column in columns[1:]:
         keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + column)
     return keys
 
 
-def all_frequent(context: list[np.ndarray], frequent: np.ndarray) -> np.ndarray:
-    """Whether every word of each context is among the sorted ``frequent`` ones."""
-    return np.logical_and.reduce([frequent[np.searchsorted(frequent, c).clip(max=len(frequent) - 1)] == c for c in context])
+def all_frequent(context: list[np.ndarray], frequent: int) -> np.ndarray:
+    """Whether every word of each context is among the ``frequent`` first ones."""
+    return np.logical_and.reduce([c <= frequent for c in context])
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -78,25 +91,80 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return *[k[first] for k in keys], np.add.reduceat(weight, first) if len(first) else weight
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[list[np.ndarray]]:
-    """Tokens and those before them, of many texts at a time."""
+def _gathered(batches: Iterator[pa.RecordBatch], at_once: int = 2 * TASK_WORDS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens and their number in each text, of many texts at a time."""
     held, size = [], 0
     for batch in batches:
         for piece in pieces(batch):
-            held.append(grams_of(split_words(piece.column("text"), lower=True), order))
+            words = split_words(piece.column("text"), lower=True)
+            held.append((tokens_of(words), words.counts + 1))
             size += len(held[-1][0])
-            if size * order >= 2 * TASK_WORDS:
-                yield [np.concatenate(x) for x in zip(*held)]
+            if size >= at_once:
+                yield tuple(np.concatenate(x) for x in zip(*held))
                 held, size = [], 0
     if held:
-        yield [np.concatenate(x) for x in zip(*held)]
+        yield tuple(np.concatenate(x) for x in zip(*held))
+
+
+def pack_columns(columns: list[np.ndarray]) -> bytes:
+    """Compress columns of numbers; bytes of equal weight lie together, those of small numbers are mostly zero."""
+    return pa.compress(b"".join(
+        np.ascontiguousarray(c, dtype=np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns
+    ), codec="zstd", asbytes=True)
+
+
+def unpack_columns(data: pa.Buffer, rows: int, columns: int) -> list[np.ndarray]:
+    raw = np.frombuffer(pa.decompress(data, rows * columns * 8, codec="zstd"), np.uint8).reshape(columns, 8, rows)
+    return [np.ascontiguousarray(planes.T).view(np.uint64).ravel() for planes in raw]
+
+
+def save_table(folder: str, name: str, keys: np.ndarray, values: np.ndarray) -> None:
+    """Store numbers by sorted hash: five bytes a hash, one a number, and apart those that need more.
+
+    A hash's first bits say where to start looking, the next 32 are compared.
+    """
+    bits = max(0, (len(keys) // BUCKET).bit_length() - 1)
+    heads = keys >> np.uint64(63 - bits) >> np.uint64(1)
+    save_array(folder, f"{name}.starts", np.searchsorted(heads, np.arange(2**bits + 1, dtype=np.uint64)).astype(np.uint32))
+    save_array(folder, f"{name}.hashes", (keys >> np.uint64(32 - bits)).astype(np.uint32))
+    large = np.flatnonzero((values >= 255).any(axis=1))
+    save_array(folder, f"{name}.values", np.minimum(values, 255).astype(np.uint8))
+    save_array(folder, f"{name}.large", np.column_stack([large, values[large]]).astype(np.int64))
+
+
+class Table:
+    """Numbers by hash, as :func:`save_table` stores them, mapped into memory."""
+
+    def __init__(self, folder: str, name: str, width: int):
+        self.starts, self.hashes = (map_array(folder, f"{name}.{x}", np.dtype(np.uint32)) for x in ("starts", "hashes"))
+        self.values = map_array(folder, f"{name}.values", np.dtype(np.uint8)).reshape(-1, width)
+        self.large = map_array(folder, f"{name}.large", np.dtype(np.int64)).reshape(-1, width + 1)
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The numbers of each key; zeros for unknown ones."""
+        out = np.zeros((len(keys), self.values.shape[1]), dtype=np.int64)
+        if not len(self.hashes):
+            return out
+        bits = (len(self.starts) - 1).bit_length() - 1
+        head = (keys >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+        wanted = (keys >> np.uint64(32 - bits)).astype(np.uint32)
+        at, end, left = self.starts[head].astype(np.int64), self.starts[head + 1], np.arange(len(keys))
+        while len(left := left[at[left] < end[left]]):
+            found = self.hashes[at[left]] == wanted[left]
+            hit, left = left[found], left[~found]
+            out[hit] = self.values[at[hit]]
+            at[left] += 1
+        if len(self.large):
+            big = np.flatnonzero((out == 255).any(axis=1))
+            out[big] = self.large[np.searchsorted(self.large[:, 0], at[big]), 1:]
+        return out
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n): how often each token occurs, by hash."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (tokens,) in _gathered(batches, 1):
+        for tokens, _ in _gathered(batches):
             words, n = np.unique(tokens, return_counts=True)
             yield pa.record_batch({"word": words.view(np.int64), "n": n.astype(np.int64)})
 
@@ -110,7 +178,8 @@ class NgramModel:
     folder: str
     order: int
     shards: int
-    frequent: bytes
+    #: So many words are very frequent.
+    frequent: int
     tokens: int
     words: int
     pairs: int
@@ -131,17 +200,17 @@ def _discounts(ones: int, twos: int, threes: int, fours: int) -> tuple[float, fl
 
 #: Grams packed for a shard; or, without a shard, what follows a context (of no context: counts of counts);
 #: or, with shard -1, how many different words precede a word.
-PARTS = "shard int, grams binary, context bigint, total bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint"
-_PARTS = pa.schema([("shard", pa.int32()), ("grams", pa.binary()), *[(c, pa.int64()) for c in ("context", "total", "n1", "n2", "n3", "n4")]])
+PARTS = "shard int, rows int, grams binary, context bigint, total bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint"
+_PARTS = pa.schema([("shard", pa.int32()), ("rows", pa.int32()), ("grams", pa.binary()), *[(c, pa.int64()) for c in ("context", "total", "n1", "n2", "n3", "n4")]])
 
 
-def _part(rows: int, **columns) -> pa.RecordBatch:
+def _part(rows: int, /, **columns) -> pa.RecordBatch:
     return pa.record_batch([
         pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _PARTS
     ], schema=_PARTS)
 
 
-def _packed(columns: list[np.ndarray], n: np.ndarray, frequent: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+def _packed(columns: list[np.ndarray], n: np.ndarray, frequent: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Distinct grams and their counts, a row for each shard."""
     *columns, n = _summed(columns, [n])
     context = columns[:-1]
@@ -151,9 +220,7 @@ def _packed(columns: list[np.ndarray], n: np.ndarray, frequent: np.ndarray, shar
     for s in np.flatnonzero(np.diff(cuts)).tolist():
         part = order[cuts[s] : cuts[s + 1]]
         # The grams stay sorted by first word: the repeats pack well.
-        yield _part(1, shard=[s], grams=[b"".join(
-            a[part].tobytes() for a in (*columns, np.minimum(n, 2**32 - 1).astype(np.uint32))
-        )])
+        yield _part(1, shard=[s], rows=[len(part)], grams=[pack_columns([a[part] for a in (*columns, n)])])
 
 
 def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
@@ -162,37 +229,55 @@ def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
         raise ValueError(f"order has to be 2 or more, not {order}")
     spark = docs.sparkSession
     folder = new_run_dir(spark, "ngram-model")
-    words = stored(count_words(docs), "word-counts")
+    words = stored(with_global_ordinal(count_words(docs), [F.col("n").desc(), "word"], "number", start=1), "word-counts")
     size = words.agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("tokens")).first()
     tokens = size["tokens"] or 0
     shards = max(1, -(-tokens * (order - 1) // (2 * SHARD_PAIRS)))
-    # At most four times as many words as shards reach this count.
-    often = [r["word"] for r in words.where(F.col("n") > F.lit(tokens // shards // 4)).select("word").collect()]
-    frequent = np.sort(np.append(np.array(often, dtype=np.int64).view(np.uint64), START))
+    # Very frequent words are the first ones; at most four times as many words as shards reach this count.
+    frequent = words.where(F.col("n") > F.lit(tokens // shards // 4)).count()
+
+    def saved(table: DataFrame, key: str, save: Callable[[int, np.ndarray, np.ndarray], None], *columns: str) -> None:
+        """Hand the hashes ``key`` of each slot of ``table``, sorted, and their numbers to ``save``."""
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = list(batches)
+            rows = pa.Table.from_batches(held) if held else None
+            if rows and rows.num_rows:
+                keys = rows.column(key).to_numpy().view(np.uint64)
+                by_key = np.argsort(keys)
+                values = np.column_stack([rows.column(c).to_numpy() for c in columns])
+                save(int(slot_of(keys[:1], shards)[0]), keys[by_key], values[by_key])
+                yield pa.record_batch({"rows": np.array([rows.num_rows])})
+
+        slot = F.shiftrightunsigned(F.col(key), 32) % F.lit(shards)
+        map_batches(table.repartitionById(shards, slot.cast("int")), listed, "rows bigint").agg(F.sum("rows")).first()
+
+    def save_numbers(slot: int, keys: np.ndarray, values: np.ndarray) -> None:
+        save_array(folder, f"words-{slot}", keys)
+        save_array(folder, f"numbers-{slot}", values[:, 0].astype(np.uint64))
+
+    saved(words, "word", save_numbers, "number")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _gathered(batches, order):
-            yield from _packed(columns, np.ones(len(columns[0]), np.int64), frequent, shards)
+        vocabulary = Vocabulary(folder, shards)
+        for hashes, sizes in _gathered(batches, 2 * TASK_WORDS // order):
+            columns = grams_of(vocabulary.numbers(hashes), sizes, order)
+            yield from _packed(columns, np.ones(len(hashes), np.int64), frequent, shards)
 
     def built(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, shard = [], None
         for batch in batches:
-            for s, packed in zip(batch.column("shard").to_pylist(), batch.column("grams")):
-                shard, data = s, packed.as_buffer()
-                k = len(data) // (8 * length + 4)
-                held.append((
-                    *[np.frombuffer(data, np.uint64, k, 8 * k * c) for c in range(length)],
-                    np.frombuffer(data, np.uint32, k, 8 * k * length),
-                ))
+            for s, rows, packed in zip(*(batch.column(c) for c in ("shard", "rows", "grams"))):
+                shard = s.as_py()
+                held.append(unpack_columns(packed.as_buffer(), rows.as_py(), length + 1))
         if shard is None:
             return
         *columns, counts = zip(*held)
-        *columns, n = _summed([np.concatenate(c) for c in columns], list(counts))
+        *columns, n = _summed([np.concatenate(c) for c in columns], [c.astype(np.int64) for c in counts])
         del held, counts
         keys = gram_keys(columns)
         by_key = np.argsort(keys)
-        save_array(folder, f"grams{length}-{shard}", keys[by_key])
-        save_array(folder, f"counts{length}-{shard}", n[by_key].astype(np.uint32))
+        save_table(folder, f"grams{length}-{shard}", keys[by_key], n[by_key, None])
         del keys, by_key
         # Grams of one context lie together.
         new = np.ones(len(n), dtype=bool)
@@ -203,8 +288,7 @@ def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
         spread, keys = all_frequent(context, frequent), gram_keys(context)
         own = np.flatnonzero(~spread)
         own = own[np.argsort(keys[own])]
-        save_array(folder, f"contexts{length}-{shard}", keys[own])
-        save_array(folder, f"followers{length}-{shard}", table[own].astype(np.float32).ravel())
+        save_table(folder, f"contexts{length}-{shard}", keys[own], table[own])
         yield _part(spread.sum(), context=keys[spread].view(np.int64), **dict(zip(("total", "n1", "n2", "n3"), table[spread].T)))
         yield _part(1, **{f"n{k}": [(n == k).sum()] for k in (1, 2, 3, 4)})
         if length > 2:
@@ -213,99 +297,105 @@ def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
             followers, before_it = np.unique(columns[1], return_counts=True)
             yield _part(len(followers), shard=np.full(len(followers), -1), context=followers.view(np.int64), total=before_it)
 
-    def saved(table: DataFrame, key: str, columns: list[str], names: tuple[str, str], offset: int) -> None:
-        """Store the rows of ``table`` as arrays sorted by ``key``, numbered from ``offset``."""
-
-        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = list(batches)
-            if not held:
-                return
-            rows = pa.Table.from_batches(held)
-            if rows.num_rows:
-                keys = rows.column(key).to_numpy().view(np.uint64)
-                by_key = np.argsort(keys)
-                shard = int((keys[0] >> np.uint64(32)) % np.uint64(shards)) + offset
-                save_array(folder, f"{names[0]}-{shard}", keys[by_key])
-                values = np.column_stack([rows.column(c).to_numpy() for c in columns]).astype(np.float32)
-                save_array(folder, f"{names[1]}-{shard}", values[by_key].ravel())
-            yield pa.record_batch({"rows": np.array([rows.num_rows])})
-
-        slot = F.shiftrightunsigned(F.col(key), 32) % F.lit(shards)
-        map_batches(table.repartitionById(shards, slot.cast("int")), listed, "rows bigint").agg(F.sum("rows")).first()
-
     grams, discounts = map_batches(docs.select("text"), counted, PARTS), []
     for length in range(order, 1, -1):
-        dealt = grams.select("shard", "grams").repartitionById(shards, F.col("shard"))
+        dealt = grams.select("shard", "rows", "grams").repartitionById(shards, F.col("shard"))
         parts = stored(map_batches(dealt, partial(built, length), PARTS), "gram-statistics")
         found = parts.where("shard is null and context is null").agg(*[F.sum(f"n{k}") for k in (1, 2, 3, 4)]).first()
         discounts.insert(0, _discounts(*[x or 0 for x in found]))
         columns = ["total", "n1", "n2", "n3"]
         common = parts.where("shard is null and context is not null").groupBy("context").agg(*[F.sum(c).alias(c) for c in columns])
-        saved(common, "context", columns, (f"contexts{length}", f"followers{length}"), shards)
+        saved(common, "context", lambda slot, keys, values, length=length: save_table(
+            folder, f"contexts{length}-{slot + shards}", keys, values
+        ), *columns)
         grams = parts.where("shard >= 0")
-    follows = parts.where("shard = -1").select(F.col("context").alias("word"), F.lit(0).cast("bigint").alias("n"), F.col("total").alias("follows"))
-    table = follows.union(words.select("word", "n", F.lit(0).cast("bigint"))).groupBy("word").agg(F.sum("n").alias("n"), F.sum("follows").alias("follows"))
-    saved(table, "word", ["n", "follows"], ("words", "statistics"), 0)
+    follows = parts.where("shard = -1").groupBy(F.col("context").alias("number")).agg(F.sum("total").alias("follows"))
+    table = words.join(follows, "number", "left").fillna(0, "follows")
+    saved(table, "word", lambda slot, _, values: save_array(folder, f"statistics-{slot}", values.astype(np.int64)), "n", "follows")
     pairs = follows.agg(F.sum("follows")).first()[0] or 0
-    return NgramModel(folder, order, shards, frequent.tobytes(), tokens, size["words"], pairs, tuple(discounts))
+    return NgramModel(folder, order, shards, frequent, tokens, size["words"], pairs, tuple(discounts))
+
+
+def slot_of(words: np.ndarray, slots: int) -> np.ndarray:
+    """Which file has a word, or statistics that were summed over all shards."""
+    return ((words >> np.uint64(32)) % np.uint64(slots)).astype(np.int64)
+
+
+class Vocabulary:
+    """The words' numbers, mapped into a worker's memory."""
+
+    def __init__(self, folder: str, slots: int):
+        self.folder, self.slots, self.files = folder, slots, {}
+
+    def array(self, name: str, slot: int, dtype: type) -> np.ndarray:
+        if (name, slot) not in self.files:
+            self.files[name, slot] = map_array(self.folder, f"{name}-{slot}", np.dtype(dtype))
+        return self.files[name, slot]
+
+    def look_up(self, words: np.ndarray, name: str, dtype: type, width: int, unknown: int) -> np.ndarray:
+        """What array ``name`` has for each word."""
+        asked, back = np.unique(words, return_inverse=True)
+        out, slots = np.full((len(asked), width), unknown, dtype), slot_of(asked, self.slots)
+        for slot in np.unique(slots).tolist():
+            own, known = np.flatnonzero(slots == slot), self.array("words", slot, np.uint64)
+            if len(known):
+                near = np.searchsorted(known, asked[own]).clip(max=len(known) - 1)
+                hit = known[near] == asked[own]
+                out[own[hit]] = self.array(name, slot, dtype).reshape(-1, width)[near[hit]]
+        return out[back]
+
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        found = self.look_up(words, "numbers", np.uint64, 1, int(UNKNOWN))[:, 0]
+        return np.where(words == START, BEFORE, found)
 
 
 class Scorer:
     """A model's arrays, mapped into a worker's memory."""
 
     def __init__(self, model: NgramModel):
-        self.model = model
-        self.frequent = np.frombuffer(model.frequent, np.uint64)
-        self.files = {}
-
-    def array(self, name: str, shard: int, dtype: type) -> np.ndarray:
-        if (name, shard) not in self.files:
-            self.files[name, shard] = map_array(self.model.folder, f"{name}-{shard}", np.dtype(dtype))
-        return self.files[name, shard]
-
-    def look_up(self, keys: np.ndarray, shard: np.ndarray, names: tuple[str, str], dtype: type, width: int):
-        """The values stored for sorted distinct keys; zeros for unknown ones."""
-        out = np.zeros((len(keys), width), dtype=np.float64)
+        self.model, self.vocabulary, self.tables = model, Vocabulary(model.folder, model.shards), {}
+
+    def look_up(self, keys: np.ndarray, shard: np.ndarray, name: str, width: int) -> np.ndarray:
+        """The numbers stored for each key in its shard; zeros for unknown ones."""
+        out = np.zeros((len(keys), width), dtype=np.int64)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(2 * self.model.shards + 1))
         for s in np.flatnonzero(np.diff(cuts)).tolist():
+            if (name, s) not in self.tables:
+                self.tables[name, s] = Table(self.model.folder, f"{name}-{s}", width)
             asked = order[cuts[s] : cuts[s + 1]]
-            known = self.array(names[0], s, np.uint64)
-            if len(known):
-                near = np.searchsorted(known, keys[asked]).clip(max=len(known) - 1)
-                hit = known[near] == keys[asked]
-                out[asked[hit]] = self.array(names[1], s, dtype).reshape(-1, width)[near[hit]]
+            out[asked] = self.tables[name, s].look_up(keys[asked])
         return out
 
-    def numbered(self, keys: np.ndarray) -> np.ndarray:
-        """Shard of words and of the statistics summed over all shards."""
-        return ((keys >> np.uint64(32)) % np.uint64(self.model.shards)).astype(np.int32)
-
     def chances(self, tokens: np.ndarray, *before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability after those before it, the nearest first, and how often it was trained on."""
+        return self.chances_of_numbers(tokens, *map(self.vocabulary.numbers, (tokens, *before)))
+
+    def chances_of_numbers(self, words: np.ndarray, tokens: np.ndarray, *before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         model = self.model
-        distinct, places = np.unique(tokens, return_inverse=True)
-        known, contexts = self.look_up(distinct, self.numbered(distinct), ("words", "statistics"), np.float32, 2)[places].T
+        known, contexts = self.vocabulary.look_up(words, "statistics", np.int64, 2, 0).T
         # In how many contexts a word occurs, smoothed towards all words and one unknown.
         chance = (contexts + 0.5) / (model.pairs + 0.5 * (model.words + 1))
         for length in range(2, min(model.order, len(before) + 1) + 1):
             context = list(before[length - 2 :: -1])
-            keys, spread = gram_keys(context), all_frequent(context, self.frequent)
+            keys, spread = gram_keys(context), all_frequent(context, model.frequent)
             grams = gram_keys([*context, tokens])
             asked, first, back = np.unique(grams, return_index=True, return_inverse=True)
             shard = shard_of(np.where(spread, grams, keys)[first], model.shards)
-            count = self.look_up(asked, shard, (f"grams{length}", f"counts{length}"), np.uint32, 1)[back, 0]
+            count = self.look_up(asked, shard, f"grams{length}", 1)[back, 0]
             asked, first, back = np.unique(keys, return_index=True, return_inverse=True)
-            shard = np.where(spread[first], self.numbered(asked) + model.shards, shard_of(asked, model.shards))
-            table = self.look_up(asked, shard, (f"contexts{length}", f"followers{length}"), np.float32, 4)[back]
+            shard = np.where(spread[first], slot_of(asked, model.shards) + model.shards, shard_of(asked, model.shards))
+            table = self.look_up(asked, shard, f"contexts{length}", 4)[back]
             taken = np.array([0.0, *model.discounts[length - 2]])
-            above = np.maximum(count - taken[np.minimum(count, 3).astype(int)], 0) + table[:, 1:] @ taken[1:] * chance
+            above = np.maximum(count - taken[np.minimum(count, 3)], 0) + table[:, 1:] @ taken[1:] * chance
             chance = np.where(table[:, 0] > 0, above / np.maximum(table[:, 0], 1), chance)
         return chance, known
 
     def score(self, words: Words) -> dict[str, np.ndarray]:
         """Sums over each text: known tokens, base and model log10 probability."""
-        chance, known = self.chances(*reversed(grams_of(words, self.model.order)))
+        tokens = tokens_of(words)
+        numbers = grams_of(self.vocabulary.numbers(tokens), words.counts + 1, self.model.order)
+        chance, known = self.chances_of_numbers(tokens, *reversed(numbers))
         base = np.log10((known + 0.5) / (self.model.tokens + 0.5 * (self.model.words + 1)))
         begins = words.offsets[:-1] + np.arange(len(words.counts))
         total = lambda x: np.add.reduceat(x, begins) if len(begins) else x[:0]

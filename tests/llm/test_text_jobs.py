@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -205,3 +207,47 @@ def test_no_labels_and_no_texts(spark):
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r["score"] for r in toxicity.score_documents(docs, model).collect()] == [0.5, 0.5]
     assert all(r["n_tokens"] == 1 for r in ngram.score_texts(docs, ngram.train(docs)).collect())
+
+
+def kneser_ney(texts: list[list[str]], order: int):
+    """The interpolated modified Kneser-Ney model by its textbook formulas: a function from tokens to a chance."""
+    counts = [Counter() for _ in range(order + 1)]
+    for words in texts:
+        tokens = ["<"] * (order - 1) + words + [">"]
+        counts[order].update(tuple(tokens[i : i + order]) for i in range(len(words) + 1))
+    for length in range(order - 1, 0, -1):
+        counts[length].update(gram[1:] for gram in counts[length + 1])
+    words = {w for text in texts for w in text} | {">"}
+    discounts = {k: ngram._discounts(*[sum(n == c for n in counts[k].values()) for c in (1, 2, 3, 4)]) for k in range(2, order + 1)}
+
+    def chance(gram: tuple[str, ...]) -> float:
+        if len(gram) == 1:
+            return (counts[1][gram] + 0.5) / (sum(counts[1].values()) + 0.5 * (len(words) + 1))
+        after = [n for other, n in counts[len(gram)].items() if other[:-1] == gram[:-1]]
+        lower = chance(gram[1:])
+        if not after:
+            return lower
+        taken = (0, *discounts[len(gram)])
+        n = counts[len(gram)][gram]
+        return (n - taken[min(n, 3)] + sum(taken[min(m, 3)] for m in after) * lower) / sum(after)
+
+    return chance
+
+
+@pytest.mark.parametrize("shard_pairs", [2_000_000, 60])
+def test_scores_equal_the_textbook_formulas(spark, monkeypatch, shard_pairs):
+    monkeypatch.setattr(ngram, "SHARD_PAIRS", shard_pairs)
+    draw = random.Random(12)
+    texts = [" ".join(draw.choices("a b c d e f g".split(), range(7, 0, -1), k=draw.randint(0, 12))) for _ in range(120)]
+    texts[5] = " ".join(["a b"] * 300)  # counts beyond one byte
+    df = spark.createDataFrame(list(enumerate([*texts[:100], *texts[100:], "A x b"])), "doc_id long, text string")
+    model = ngram.train(df.where("doc_id < 100").repartition(3))
+    chance = kneser_ney([t.split() for t in texts[:100]], 3)
+    known = Counter(w for t in texts[:100] for w in [*t.split(), ">"])
+    for row in ngram.score_texts(df, model).collect():
+        words = (texts + ["a x b"])[row["doc_id"]].split() + [">"]
+        tokens = ["<", "<", *words]
+        assert row["n_known"] == sum(w in known for w in words)
+        assert row["score"] == pytest.approx(sum(math.log10(chance(tuple(tokens[i : i + 3]))) for i in range(len(words))))
+        base = sum(math.log10((known[w] + 0.5) / (known.total() + 0.5 * (len(known) + 1))) for w in words)
+        assert row["base_score"] == pytest.approx(base)
