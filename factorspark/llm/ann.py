@@ -5,11 +5,14 @@ centroids are nearest.  There, all vectors are turned by one random rotation,
 after which any few columns are a fair sample of the whole distance: the scan
 adds up distances column block by column block and gives a candidate up as soon
 as a test on its partial distance says that it can't be among the nearest.
-Survivors are measured in full on the original vectors.
+Survivors are measured in full on the original vectors.  Queries whose lists hold
+fewer vectors than were asked for go on to all lists.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -71,14 +74,14 @@ def scan(query: np.ndarray, turned: np.ndarray, k: int, columns: int = COLUMNS)
     # The first k block by block tighten the bound for the rest.
     first = ((turned[: 8 * k] - query) ** 2).sum(1)
     bound = np.partition(first, k - 1)[k - 1]
-    alive, partial = np.arange(len(turned)), np.zeros(len(turned))
+    alive, partly = np.arange(len(turned)), np.zeros(len(turned))
     for start in range(0, size, columns):
         end = min(size, start + columns)
-        partial += ((turned[alive, start:end] - query[start:end]) ** 2).sum(1)
+        partly += ((turned[alive, start:end] - query[start:end]) ** 2).sum(1)
         slack = (1 + CERTAINTY / np.sqrt(end)) ** 2 if end < size else 1 + 1e-9
-        stay = partial * (size / end) <= bound * slack
-        alive, partial = alive[stay], partial[stay]
-    return alive
+        stay = partly * (size / end) <= bound * slack
+        alive, partly = alive[stay], partly[stay]
+    return np.union1d(alive, np.argpartition(first, k - 1)[:k])  # k at least, whatever the test says
 
 
 def nearest(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -106,7 +109,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 own = squared_distances(matrix(batch.column("vector")), centres).argmin(1)
                 yield batch.append_column("list", pa.array(own.astype(np.int32)))
 
-    def asked(batches):
+    def asked(batches, visits):
         for batch in batches:
             if batch.num_rows:
                 near = np.argsort(squared_distances(matrix(batch.column("vector")), centres), axis=1)[:, :visits]
@@ -118,11 +121,14 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     members = members.join(blocks, "list").select(
         "list", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"), "vec_id", "vector"
     )
-    visitors = (
-        map_batches(usable_vectors(queries).where(F.size("vector") == size), asked, f"{kind}, lists array<int>")
-        .select("vec_id", "vector", F.explode("lists").alias("list")).join(blocks, "list")
-        .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "vec_id", "vector")
-    )
+
+    def visiting(asking: DataFrame, visits: int) -> DataFrame:
+        """A row for each block of the lists nearest to each query."""
+        return (
+            map_batches(asking, partial(asked, visits=visits), f"{kind}, lists array<int>")
+            .select("vec_id", "vector", F.explode("lists").alias("list")).join(blocks, "list")
+            .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "vec_id", "vector")
+        )
 
     def searched(asking: pa.Table, block: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
@@ -144,9 +150,19 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         })
 
     send_library(spark)
-    found = visitors.groupBy("list", "block").cogroup(members.groupBy("list", "block")).applyInArrow(
-        searched, "query_id bigint, vec_id bigint, score double"
-    )
+
+    def results(visitors: DataFrame, label: str) -> DataFrame:
+        return stored(visitors.groupBy("list", "block").cogroup(members.groupBy("list", "block")).applyInArrow(
+            searched, "query_id bigint, vec_id bigint, score double"
+        ).distinct(), label)
+
+    wanted = usable_vectors(queries).where(F.size("vector") == size)
+    found = results(visiting(wanted, visits), "neighbours")
+    if visits < len(centres):
+        enough = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= k)
+        left = stored(wanted.join(enough, "vec_id", "left_anti"), "unserved-queries")
+        if not left.isEmpty():
+            found = found.union(results(visiting(left, len(centres)), "further-neighbours"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -158,9 +158,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.max("positions").alias("_positions"))
     )
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     return (
-        docs.join(plan, F.col("doc_id") == F.col("_id"))
-        .withColumn("_position", F.explode("_positions"))
-        .orderBy("_position", "doc_id")
-        .select(*[docs[c] for c in docs.columns])
+        rows.join(plan, F.col("row.doc_id").eqNullSafe(F.col("_id")))
+        .select("row", F.explode("_positions").alias("_position"))
+        .orderBy("_position", "row.doc_id")
+        .select("row.*")
     )

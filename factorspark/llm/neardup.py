@@ -31,8 +31,8 @@ from factorspark.operators.components import connected_components
 BINS, BAND = 100, 5
 #: Shingles in a block of a bucket, about.
 BLOCK_SHINGLES = 1_000_000
-#: A pair whose sketches agree this much less than the threshold (four standard deviations) is not compared.
-MARGIN = 0.15
+#: Bits of a set's bitmap, which bounds from below how many shingles two sets don't share.
+BITMAP = 2048
 EMPTY = np.uint64(2**64 - 1)
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -57,6 +57,13 @@ def sketch(values: np.ndarray, bins: int = BINS) -> np.ndarray:
     return out
 
 
+def bitmap(values: np.ndarray) -> np.ndarray:
+    """A set as bits, one for each value of some of its hashes' bits."""
+    bits = np.zeros(BITMAP, dtype=np.uint8)
+    bits[(values % np.uint64(BITMAP)).astype(np.intp)] = 1
+    return np.packbits(bits).view(np.uint64)
+
+
 def shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each row's text, A-Z lower-cased.
 
@@ -144,19 +151,20 @@ class _Group:
     def links(self) -> Iterator[tuple[int, int]]:
         """Links that connect all documents which similar pairs of this group connect."""
         n = len(self.ids)
-        marks = np.stack([sketch(s) for s in self.sets]).astype(np.uint8) if n > 4 else None
+        bits = np.stack([bitmap(s) for s in self.sets]) if n > 4 else None
+        # Similar sets differ in at most this share of all their shingles.
+        apart = (1 - self.least) / (1 + self.least) + 1e-9
         for i in range(n - 1):
             small, large = np.minimum(self.sizes[i], self.sizes[i + 1 :]), np.maximum(self.sizes[i], self.sizes[i + 1 :])
             likely = small >= self.least * large
             if not self.same_block:
                 likely &= self.blocks[i + 1 :] != self.blocks[i]
-            if marks is not None:
-                alike = (marks[i + 1 :] == marks[i]).mean(axis=1)
-                likely &= alike >= self.least - MARGIN
-                order = np.argsort(-alike, kind="stable")
-                found = order[likely[order]]
-            else:
-                found = np.flatnonzero(likely)
+            found = np.flatnonzero(likely)
+            if bits is not None:
+                # A bit that only one of two sets has is a shingle that the other lacks.
+                differ = np.bitwise_count(bits[i + 1 :][found] ^ bits[i]).sum(axis=1, dtype=np.int64)
+                order = np.argsort(differ, kind="stable")
+                found = found[order[differ[order] <= apart * (small + large)[found[order]]]]
             for j in (found + i + 1).tolist():
                 a, b = self.find(i), self.find(j)
                 if a != b and self.similar(i, j):

@@ -50,30 +50,38 @@ def written_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return found
 
 
+def _prefixed(start: str, values: Column) -> Column:
+    return F.transform(values, lambda x: F.concat(F.lit(start), x))
+
+
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """A fixed set of named tokens that together cover the whole address.
+    """Named tokens that together cover the whole address.
 
-    At most nine, however long the address: the number of their combinations
-    stays bounded.
+    Each folder, each query name and each value has a token of its own.  Mining
+    combines only tokens that enough addresses have.
     """
     labels = F.split(host, r"\.")
     folders = F.regexp_extract(path, r"^(.*/)", 1)
-    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
+    within = F.filter(F.split(folders, "/"), lambda x: x != "")
+    query = F.filter(F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&"), lambda x: x != "")
     named = {
         "scheme": F.regexp_extract(url, r"^([^:/?#]*)://", 1),
         "top": F.element_at(labels, -1),
         "site": F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), "."),
         "host": host,
-        "section": F.regexp_extract(path, r"^/([^/]+)/", 1),
-        "folder": folders,
+        "folders": F.when(F.size(within) > 1, folders).otherwise(""),
         "page": F.regexp_replace(F.substring(path, F.length(folders) + 1, F.length(path)), r"[0-9]+", "0"),
-        "query": F.regexp_replace(query, r"=[^&]*", ""),
-        "mark": F.when(url.contains("#"), "yes").otherwise(""),
+        "fragment": F.regexp_extract(url, r"#(.*)", 1),
     }
-    return F.array_distinct(F.filter(
+    several = {
+        "folder": within, "name": F.transform(query, lambda x: F.regexp_replace(x, r"=.*", "")),
+        "value": F.filter(query, lambda x: x.contains("=")),
+    }
+    tokens = F.concat(
         F.array(*[F.when(value != "", F.concat(F.lit(f"{name}="), value)) for name, value in named.items()]),
-        lambda token: token.isNotNull(),
-    ))
+        *[_prefixed(f"{name}=", values) for name, values in several.items()],
+    )
+    return F.array_distinct(F.filter(tokens, lambda token: token.isNotNull()))
 
 
 def mine_verdict_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:

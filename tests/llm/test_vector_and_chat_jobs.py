@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from factorspark.llm import ann, chat, url_filter, vector_groups
 
@@ -109,3 +110,24 @@ def test_addresses_follow_written_then_mined_rules(spark):
     assert [(got[i]["host"], got[i]["path"]) for i in (202, 203)] == [("", "")] * 2
     assert (got[204]["host"], got[204]["rule"]) == ("example.org", "example.org/en/1")
     assert got[205]["rule"] is None
+
+
+def test_every_query_finds_as_many_vectors_as_asked_for(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, x.tolist()) for i, x in enumerate(draw.standard_normal((200, 8)))]
+    rows += [(1000 + i, (x * 100 + 1e4 * i).tolist()) for i, x in enumerate(draw.standard_normal((6, 8)), 1)]  # far from all others
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = ann.nearest(vectors, vectors.where("vec_id % 10 = 0 or vec_id > 999")).groupBy("query_id").count().collect()
+    assert len(found) == 26 and all(r["count"] == 10 for r in found)
+
+
+def test_rules_use_every_part_of_an_address(spark):
+    # Made-up addresses: only the second folder, or a value of the query, tells what is blocked.
+    rows = [(i, f"http://h{i % 5}.example/p{i % 7}/{'ads' if i % 2 else 'news'}/x{i}?kind={'paid' if i % 3 else 'free'}") for i in range(210)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    url = pages["url"]
+    tokens = url_filter.url_tokens(url, url_filter.host_of(url), url_filter.path_of(url)).alias("tokens")
+    for blocked in ("folder=ads", "value=kind=paid"):
+        verdict = F.when(F.array_contains("tokens", blocked), "block").otherwise("allow").alias("verdict")
+        rules = url_filter.mine_verdict_rules(pages.select(tokens).select("tokens", verdict), 0.2, 0.9).collect()
+        assert any(r["antecedent"] == [blocked] and r["verdict"] == "block" and r["confidence"] == 1 for r in rules)
