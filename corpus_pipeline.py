@@ -27,9 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"] == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document, that of the smallest id, of each group of near copies.
+
+    Documents without an id are in no group and stay.  Of rows that agree in id
+    and text one stays; different texts that share an id stay or go together.
+    """
+    named = docs.where("doc_id is not null")
+    gone = near_duplicates(named).where("not kept").select(F.col("doc_id").alias("_gone"))
+    return docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
