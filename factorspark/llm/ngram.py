@@ -78,12 +78,37 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (mix(keys) % np.uint64(shards)).astype(np.int32)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys in order, a place of each, and which of them each key is."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    back = np.empty(len(keys), dtype=np.int64)
+    back[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], back
+
+
+def _joined(keys: list[np.ndarray]) -> list[np.ndarray]:
+    """The same order in fewer columns: neighbouring ones share a number where their bits fit."""
+    bits = [int(k.max(initial=0)).bit_length() for k in keys]
+    columns, used = [keys[0]], bits[0]
+    for key, width in zip(keys[1:], bits[1:]):
+        if used + width <= 64 and width < 64:
+            columns[-1] = columns[-1] << np.uint64(width) | key
+            used += width
+        else:
+            columns.append(key)
+            used = width
+    return columns
+
+
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     """Distinct rows of ``keys``, sorted, with their summed counts."""
     if len(keys) == 1:
         distinct, places = np.unique(keys[0], return_inverse=True)
         return distinct, np.bincount(places, np.concatenate(counts), len(distinct)).astype(np.int64)
-    order = np.lexsort(keys[::-1])
+    order = np.lexsort(_joined(keys)[::-1])
     keys, weight = [k[order] for k in keys], np.concatenate(counts)[order]
     new = np.ones(len(order), dtype=bool)
     new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
@@ -321,6 +346,10 @@ def slot_of(words: np.ndarray, slots: int) -> np.ndarray:
     return ((words >> np.uint64(32)) % np.uint64(slots)).astype(np.int64)
 
 
+#: Arrays beside the words': their numbers; how often each occurs, and after how many different words.
+NUMBERS, STATISTICS = ("numbers", np.uint64, 1, int(UNKNOWN)), ("statistics", np.int64, 2, 0)
+
+
 class Vocabulary:
     """The words' numbers, mapped into a worker's memory."""
 
@@ -332,21 +361,21 @@ class Vocabulary:
             self.files[name, slot] = map_array(self.folder, f"{name}-{slot}", np.dtype(dtype))
         return self.files[name, slot]
 
-    def look_up(self, words: np.ndarray, name: str, dtype: type, width: int, unknown: int) -> np.ndarray:
-        """What array ``name`` has for each word."""
-        asked, back = np.unique(words, return_inverse=True)
-        out, slots = np.full((len(asked), width), unknown, dtype), slot_of(asked, self.slots)
+    def look_up(self, words: np.ndarray, *arrays: tuple[str, type, int, int]) -> list[np.ndarray]:
+        """What each array (name, kind, width, value of unknown words) has for each word."""
+        asked, _, back = distinct(words)
+        out, slots = [np.full((len(asked), width), unknown, kind) for _, kind, width, unknown in arrays], slot_of(asked, self.slots)
         for slot in np.unique(slots).tolist():
             own, known = np.flatnonzero(slots == slot), self.array("words", slot, np.uint64)
             if len(known):
                 near = np.searchsorted(known, asked[own]).clip(max=len(known) - 1)
                 hit = known[near] == asked[own]
-                out[own[hit]] = self.array(name, slot, dtype).reshape(-1, width)[near[hit]]
-        return out[back]
+                for found, (name, kind, width, _) in zip(out, arrays):
+                    found[own[hit]] = self.array(name, slot, kind).reshape(-1, width)[near[hit]]
+        return [found[back] for found in out]
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
-        found = self.look_up(words, "numbers", np.uint64, 1, int(UNKNOWN))[:, 0]
-        return np.where(words == START, BEFORE, found)
+        return np.where(words == START, BEFORE, self.look_up(words, NUMBERS)[0][:, 0])
 
 
 class Scorer:
@@ -369,33 +398,33 @@ class Scorer:
 
     def chances(self, tokens: np.ndarray, *before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability after those before it, the nearest first, and how often it was trained on."""
-        return self.chances_of_numbers(tokens, *map(self.vocabulary.numbers, (tokens, *before)))
+        known, contexts = self.vocabulary.look_up(tokens, STATISTICS)[0].T
+        return self.chances_of_numbers(contexts, *map(self.vocabulary.numbers, (tokens, *before))), known
 
-    def chances_of_numbers(self, words: np.ndarray, tokens: np.ndarray, *before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def chances_of_numbers(self, contexts: np.ndarray, tokens: np.ndarray, *before: np.ndarray) -> np.ndarray:
         model = self.model
-        known, contexts = self.vocabulary.look_up(words, "statistics", np.int64, 2, 0).T
         # In how many contexts a word occurs, smoothed towards all words and one unknown.
         chance = (contexts + 0.5) / (model.pairs + 0.5 * (model.words + 1))
         for length in range(2, min(model.order, len(before) + 1) + 1):
             context = list(before[length - 2 :: -1])
             keys, spread = gram_keys(context), all_frequent(context, model.frequent)
             grams = gram_keys([*context, tokens])
-            asked, first, back = np.unique(grams, return_index=True, return_inverse=True)
+            asked, first, back = distinct(grams)
             shard = shard_of(np.where(spread, grams, keys)[first], model.shards)
             count = self.look_up(asked, shard, f"grams{length}", 1)[back, 0]
-            asked, first, back = np.unique(keys, return_index=True, return_inverse=True)
+            asked, first, back = distinct(keys)
             shard = np.where(spread[first], slot_of(asked, model.shards) + model.shards, shard_of(asked, model.shards))
             table = self.look_up(asked, shard, f"contexts{length}", 4)[back]
             taken = np.array([0.0, *model.discounts[length - 2]])
             above = np.maximum(count - taken[np.minimum(count, 3)], 0) + table[:, 1:] @ taken[1:] * chance
             chance = np.where(table[:, 0] > 0, above / np.maximum(table[:, 0], 1), chance)
-        return chance, known
+        return chance
 
     def score(self, words: Words) -> dict[str, np.ndarray]:
         """Sums over each text: known tokens, base and model log10 probability."""
-        tokens = tokens_of(words)
-        numbers = grams_of(self.vocabulary.numbers(tokens), words.counts + 1, self.model.order)
-        chance, known = self.chances_of_numbers(tokens, *reversed(numbers))
+        numbers, statistics = self.vocabulary.look_up(tokens_of(words), NUMBERS, STATISTICS)
+        known, contexts = statistics.T
+        chance = self.chances_of_numbers(contexts, *reversed(grams_of(numbers[:, 0], words.counts + 1, self.model.order)))
         base = np.log10((known + 0.5) / (self.model.tokens + 0.5 * (self.model.words + 1)))
         begins = words.offsets[:-1] + np.arange(len(words.counts))
         total = lambda x: np.add.reduceat(x, begins) if len(begins) else x[:0]
