@@ -21,6 +21,7 @@ from factorspark.operators import evidence as evd
 from factorspark.operators import graph as G
 from factorspark.operators import profile as prof
 from factorspark.operators import worlds as W
+from factorspark.operators.accuracy import marginals_to_accuracy
 from factorspark.operators.clauses import condition_factors
 from factorspark.operators.coloring import color_variables as _color_variables
 from factorspark.operators.components import graph_components as _graph_components
@@ -483,6 +484,12 @@ def infer_marginals_islands(spark, folder):
     return inf.infer_marginals(g.edges, g.variables, 16, 8, 1, SEED, 500)
 
 
+def infer_marginals_to_accuracy(spark, folder):
+    """Marginals with a standard error of at most 0.01; each group is sampled for as long as it needs."""
+    g = _named_graph(spark, folder, "fg_islands_")
+    return marginals_to_accuracy(g.edges, g.variables, 0.01, SEED)
+
+
 def infer_marginals_tree(spark, folder):
     """Marginals on one group that grows with the data: 500 chains, sweeps 9 to 16."""
     g = _named_graph(spark, folder, "fg_tree_")
