@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorspark.llm.words import pieces, split_words
 from factorspark.llm.workers import map_batches
@@ -262,7 +263,8 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add column ``decoded`` to rows of doc_id and token_ids; null lists give null texts."""
-    return map_batches(encoded.select("doc_id", "token_ids"), lambda rows: decode_batches(rows, vocabulary), DECODED)
+    decoded = map_batches(encoded.select("doc_id", "token_ids"), lambda rows: decode_batches(rows, vocabulary), DECODED)
+    return decoded.withColumn("decoded", F.when(F.col("token_ids").isNotNull(), F.col("decoded")))
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:

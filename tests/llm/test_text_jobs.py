@@ -99,6 +99,17 @@ def test_encoding_equals_the_merge_rules(spark, texts):
         assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_null_token_lists_decode_to_null(spark):
+    from tokenizers import Tokenizer
+
+    vocabulary = bpe.read_vocabulary()
+    tokenizer = Tokenizer.from_str(vocabulary)
+    ids = tokenizer.encode("a b c", add_special_tokens=False).ids
+    encoded = spark.createDataFrame([(1, ids), (2, None), (3, [])], "doc_id long, token_ids array<int>")
+    decoded = {r["doc_id"]: r["decoded"] for r in bpe.decode_documents(encoded.coalesce(1), vocabulary).collect()}
+    assert decoded == {1: tokenizer.decode(ids, skip_special_tokens=False), 2: None, 3: ""}
+
+
 def test_mix_reaches_its_targets(docs, texts):
     plan = mixing.mix_documents(docs).collect()
     assert len(plan) == len(texts)
