@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -82,3 +84,17 @@ def test_numpy_draws_equal_spark_draws(spark):
                                                         F.col("variable_id")).alias("u")).collect()]
         c, s, v = (np.array(col, dtype=np.int64) for col in zip(*keys))
         assert keyed_uniform_numpy(seed, c, s, v).tolist() == want
+
+
+def test_long_argument_text_takes_no_more_than_its_length(spark):
+    started = time.monotonic()
+    text = "[" + ", ".join(f"{i}, true" for i in range(20_000)) + "]"  # made up for the test
+    parsed = G.parse_factor_arguments(spark.createDataFrame([(text,)], "args string"))
+    assert parsed.select("arity", "reason").collect() == [(20_000, None)]
+    assert time.monotonic() - started < 60
+
+
+def test_numbered_lines_are_parsed_before_they_are_read(spark):
+    lines = spark.createDataFrame([(1, 0, 1, 1, "[5, true]")], "weight_id long, func short, predicate long, edge_count long, args string")
+    plan = G.number_and_parse(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan
