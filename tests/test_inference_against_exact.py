@@ -22,6 +22,18 @@ def test_long_clauses_keep_the_model(spark):
     assert max(abs(got[v] - want[v]) for v in want) < 0.03
 
 
+def test_variables_that_are_all_linked_take_few_rounds(spark, tmp_path):
+    variables = {i: (False, 0.0) for i in range(12)}  # made up: each variable is in a rule with every other one
+    pairs = [(i, j) for i in variables for j in variables if i < j]
+    rules = {10 + n: (n % 5, (n % 5 - 1) / 4, n % 2, [(i, True), (j, n % 3 > 0)]) for n, (i, j) in enumerate(pairs)}
+    graph = SmallGraph(variables, rules)
+    edges, table = graph.tables(spark)
+    want = graph.marginals()
+    got = infer_marginals(edges, table, 9, 6, 1, 5, chains=2500, run_dir=str(tmp_path / "run"))
+    assert max(abs(r["probability"] - want[r["variable_id"]]) for r in got.collect()) < 0.03
+    assert spark.read.parquet(str(tmp_path / "run/rounds")).first()[0] <= 9
+
+
 @pytest.mark.parametrize("prefix", ["islands", "tree"])
 def test_jobs_match_exact_marginals(spark, data_root, prefix):
     folder = f"{data_root}/sf0.001"
