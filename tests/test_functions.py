@@ -98,3 +98,14 @@ def test_numbered_lines_are_parsed_before_they_are_read(spark):
     lines = spark.createDataFrame([(1, 0, 1, 1, "[5, true]")], "weight_id long, func short, predicate long, edge_count long, args string")
     plan = G.number_and_parse(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp" not in plan
+
+
+LONG_LINE = "[" + ", ".join(f"{i}, true" for i in range(5_000)) + "]"  # made up for the tests
+LINES = "weight_id long, func short, predicate long, edge_count long, args string"
+
+
+def test_edges_of_a_long_line(spark):
+    factors = G.read_factors(G.number_and_parse(spark.createDataFrame([(1, 1, 1, 5_000, LONG_LINE)], LINES)))
+    weights = spark.createDataFrame([(1, 0.5)], "weight_id long, weight double")
+    variables = spark.range(5_000).selectExpr("id as variable_id", "false as is_evidence", "0D as initial_value")
+    assert G.build_edges(G.attach_weights(factors, weights), variables).count() == 5_000
