@@ -109,3 +109,9 @@ def test_edges_of_a_long_line(spark):
     weights = spark.createDataFrame([(1, 0.5)], "weight_id long, weight double")
     variables = spark.range(5_000).selectExpr("id as variable_id", "false as is_evidence", "0D as initial_value")
     assert G.build_edges(G.attach_weights(factors, weights), variables).count() == 5_000
+
+
+def test_a_long_line_is_found_by_one_of_its_variables(spark):
+    factors = G.read_factors(G.number_and_parse(spark.createDataFrame([(1, 1, 1, 5_000, LONG_LINE), (1, 1, 1, 1, "[7, true]")], LINES)))
+    found = G.factors_touching(factors, spark.createDataFrame([(4_999,), (4_999,)], "variable_id long"))
+    assert found.select(F.size("args")).collect() == [(5_000,)]
