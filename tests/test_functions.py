@@ -115,3 +115,9 @@ def test_a_long_line_is_found_by_one_of_its_variables(spark):
     factors = G.read_factors(G.number_and_parse(spark.createDataFrame([(1, 1, 1, 5_000, LONG_LINE), (1, 1, 1, 1, "[7, true]")], LINES)))
     found = G.factors_touching(factors, spark.createDataFrame([(4_999,), (4_999,)], "variable_id long"))
     assert found.select(F.size("args")).collect() == [(5_000,)]
+
+
+def test_arguments_of_a_long_line_keep_their_order(spark):
+    factors = G.read_factors(G.number_and_parse(spark.createDataFrame([(1, 1, 1, 5_000, LONG_LINE)], LINES)))
+    slots = G.explode_arguments(factors)
+    assert slots.where("position = variable_id and positive").count() == slots.count() == 5_000
