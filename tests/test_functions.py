@@ -7,7 +7,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from factorspark.functions.draws import keyed_uniform, keyed_uniform_numpy
+from factorspark.functions.draws import keyed_coins_numpy, keyed_uniform, keyed_uniform_numpy
 from factorspark.operators import graph as G
 
 
@@ -121,3 +121,10 @@ def test_arguments_of_a_long_line_keep_their_order(spark):
     factors = G.read_factors(G.number_and_parse(spark.createDataFrame([(1, 1, 1, 5_000, LONG_LINE)], LINES)))
     slots = G.explode_arguments(factors)
     assert slots.where("position = variable_id and positive").count() == slots.count() == 5_000
+
+
+def test_coins_are_uniform_draws_of_at_least_one_half():
+    ids = np.array([0, 7, -3, 10_155_141, 2**63 - 1, -(2**63)])
+    want = keyed_uniform_numpy(42, np.arange(120)[None, :], 3, ids[:, None]) >= 0.5
+    assert (keyed_coins_numpy(42, 120, 3, ids) == want).all()
+    assert keyed_coins_numpy(42, 5, 0, ids[:0]).shape == (0, 5)
