@@ -2,10 +2,10 @@
 
 Groups of a few linked unknowns are solved by trying all values.  In larger ones
 the energy is raised in rounds: every variable knows what changing it would gain,
-from the clauses that hang on it alone, and changes if that is more than what any
-variable in its clauses would gain.  Variables that change together share no clause,
-so their gains add up and the energy rises until no single change raises it.  A
-round shuffles each literal of a clause, however long the clause is.
+from the clauses that hang on it alone, and changes if that outweighs all it could lose
+because variables with a greater gain change too.  So the energy rises until no single
+change raises it, and a hub does not make all of its neighbours wait.  A round reads
+only the clauses around variables that would gain, so late rounds are small.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorspark.operators.clauses import open_clauses
@@ -42,30 +42,66 @@ def best_assignment(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"variable_id": ids, "value": [float(best >> i & 1) for i in range(len(ids))]})
 
 
+def _pull(n_true: Column, own: Column) -> Column:
+    """What a clause adds to the gain of changing one of its variables, whose literal is ``own``.
+
+    A clause hangs on all of its variables if it is false, and on one that alone makes it true.
+    """
+    return F.when(n_true == 0, F.col("weight")).when((n_true == 1) & own, -F.col("weight")).otherwise(0.0)
+
+
 def _gains(literals: DataFrame, state: DataFrame) -> DataFrame:
     """(variable_id, value, gain): what changing each variable would add to the energy."""
     met = literals.join(state, "variable_id").withColumn("true", (F.col("value") == 1) == F.col("positive"))
     clauses = met.groupBy("clause_id", "weight").agg(
-        F.sum(F.col("true").cast("int")).alias("n_true"), F.collect_list(F.struct("variable_id", "true")).alias("own")
-    )
-    # A clause hangs on all of its variables if it is false, and on one that alone makes it true.
-    hang = clauses.where("n_true < 2").select("weight", "n_true", F.explode("own").alias("own")).where("n_true = 0 or own.true")
-    gains = hang.groupBy(F.col("own.variable_id").alias("variable_id")).agg(
-        F.sum(F.when(F.col("n_true") == 0, F.col("weight")).otherwise(-F.col("weight"))).alias("gain")
+        F.count_if("true").alias("n_true"), F.collect_list(F.struct("variable_id", "true")).alias("own")
     )
+    gains = clauses.where("n_true < 2").select("weight", "n_true", F.explode("own").alias("own")).groupBy(
+        F.col("own.variable_id").alias("variable_id")
+    ).agg(F.sum(_pull(F.col("n_true"), F.col("own.true"))).alias("gain"))
     return state.join(gains, "variable_id", "left").fillna(0.0, "gain")
 
 
-def _improved(literals: DataFrame, gains: DataFrame) -> DataFrame:
-    """The variables to change: those whose gain leads in all of their clauses."""
-    rank = F.struct(F.round("gain", 6).alias("gain"), F.xxhash64("variable_id").alias("h"), "variable_id").alias("rank")
-    wanting = literals.select("clause_id", "variable_id").join(
-        gains.where(F.col("gain") > TOLERANCE).select("variable_id", rank), "variable_id"
+def _around(literals: DataFrame, clauses: DataFrame, gains: DataFrame) -> DataFrame:
+    """The literals of some clauses: whether each is true, and the rank of a variable that gains by changing."""
+    rank = F.struct(F.round("gain", 6).alias("gain"), F.xxhash64("variable_id").alias("h"), "variable_id")
+    return literals.join(clauses, "clause_id", "left_semi").join(gains, "variable_id").select(
+        "clause_id", "weight", "variable_id", ((F.col("value") == 1) == F.col("positive")).alias("true"),
+        F.when(F.col("gain") > TOLERANCE, rank).alias("rank"),
+    )
+
+
+def _leaders(wanting: DataFrame, around: DataFrame) -> DataFrame:
+    """The variables to change: those that gain even if every clause they share with a greater gain turns against them.
+
+    A clause that a variable without gain keeps true stays so whatever the others do.
+    In any other clause the changes of several variables together may bring less than
+    each alone, by at most its weight for each variable but the first.
+    """
+    shared = around.groupBy("clause_id", "weight").agg(
+        F.max(F.col("true") & F.col("rank").isNull()).alias("kept"), F.max("rank").alias("first"), F.collect_list("rank").alias("ranks")
+    ).where(~F.col("kept") & (F.size("ranks") > 1))
+    behind = shared.select("weight", "first", F.explode("ranks").alias("rank")).where(F.col("rank") != F.col("first"))
+    waiting = behind.groupBy("rank").agg(F.sum(F.abs("weight")).alias("risk")).where(F.col("rank.gain") - F.col("risk") < 1e-6)
+    return wanting.join(waiting.select(F.col("rank.variable_id").alias("variable_id")), "variable_id", "left_anti")
+
+
+def _moved(gains: DataFrame, around: DataFrame, changed: DataFrame) -> DataFrame:
+    """``gains`` after the changes, worked out anew only for clauses that hold a changed variable."""
+    changed = changed.withColumn("changed", F.lit(True))
+    clauses = around.join(changed, "variable_id", "left").fillna(False, "changed").withColumn(
+        "then", F.col("true") != F.col("changed")
+    ).groupBy("clause_id", "weight").agg(
+        F.count_if("true").alias("n_true"), F.count_if("then").alias("n_then"), F.max("changed").alias("changed"),
+        F.collect_list(F.struct("variable_id", "true", "then")).alias("own"),
+    ).where("changed and (n_true < 2 or n_then < 2)")
+    shifts = clauses.select("weight", "n_true", "n_then", F.explode("own").alias("own")).groupBy(
+        F.col("own.variable_id").alias("variable_id")
+    ).agg(F.sum(_pull(F.col("n_then"), F.col("own.then")) - _pull(F.col("n_true"), F.col("own.true"))).alias("shift"))
+    return gains.join(changed, "variable_id", "left").join(shifts, "variable_id", "left").select(
+        "variable_id", F.when(F.col("changed"), 1 - F.col("value")).otherwise(F.col("value")).alias("value"),
+        (F.col("gain") + F.coalesce("shift", F.lit(0.0))).alias("gain"),
     )
-    leaders = wanting.groupBy("clause_id").agg(F.max("rank").alias("first"), F.collect_list("rank").alias("ranks"))
-    return leaders.select("first", F.explode("ranks").alias("rank")).groupBy(F.col("rank.variable_id").alias("variable_id")).agg(
-        F.min(F.col("rank") == F.col("first")).alias("leads")
-    ).where("leads").select("variable_id")
 
 
 def improve(clauses: DataFrame, run_dir: str) -> DataFrame:
@@ -75,17 +111,22 @@ def improve(clauses: DataFrame, run_dir: str) -> DataFrame:
         "clause_id", "weight", "l.variable_id", "l.positive"
     ), spark, f"{run_dir}/literals")
     share = F.when(F.col("positive"), F.col("weight")).otherwise(-F.col("weight"))
-    state = literals.groupBy("variable_id").agg((F.round(F.sum(share), 6) > 0).cast("double").alias("value"))
+    state = once(lambda: literals.groupBy("variable_id").agg(
+        (F.round(F.sum(share), 6) > 0).cast("double").alias("value")
+    ), spark, f"{run_dir}/start")
+    gains = once(lambda: _gains(literals, state), spark, f"{run_dir}/gains/round=0")
     turn = 0
     while True:
-        gains = once(lambda: _gains(literals, state), spark, f"{run_dir}/gains/round={turn}")
-        if gains.where(F.col("gain") > TOLERANCE).isEmpty():
+        kept = lambda df_of, name: once(df_of, spark, f"{run_dir}/{name}/round={turn}")
+        # Tables of a late round are small.  Stored, they are known to be, and the literals need no shuffle to meet them.
+        wanting = kept(lambda: gains.where(F.col("gain") > TOLERANCE).select("variable_id"), "wanting")
+        if wanting.isEmpty():
             return gains.select("variable_id", "value")
-        changed = once(lambda: _improved(literals, gains), spark, f"{run_dir}/changes/round={turn}")
-        state = gains.join(changed.withColumn("changed", F.lit(True)), "variable_id", "left").select(
-            "variable_id", F.when(F.col("changed"), 1 - F.col("value")).otherwise(F.col("value")).alias("value")
-        )
+        touched = kept(lambda: literals.join(wanting, "variable_id", "left_semi").select("clause_id").distinct(), "touched")
+        around = kept(lambda: _around(literals, touched, gains), "around")
+        changed = kept(lambda: _leaders(wanting, around), "changes")
         turn += 1
+        gains = kept(lambda: _moved(gains, around, changed), "gains")
 
 
 def most_probable_world(

@@ -7,7 +7,7 @@ import random
 import pytest
 from small_graphs import SmallGraph, random_graph
 
-from factorspark.operators.maximum import most_probable_world
+from factorspark.operators.maximum import improve, most_probable_world
 from factorspark.operators.trees import tree_marginals
 
 
@@ -43,6 +43,16 @@ def test_most_probable_world(spark, max_unknowns):
         assert known or graph.energy(world | {v: 1 - world[v]}) < graph.energy(world) + 1e-6
 
 
+def test_variables_of_a_settled_clause_change_together(spark, tmp_path):
+    """Variable 0 keeps the long clause true, so that the others need not wait for one another."""
+    n = 12
+    long = (1, 2.0, [(v, True) for v in range(n)])
+    clauses = [long, (2, 5.0, [(0, True)])] + [(2 + v, 1 + v / 100, [(v, False)]) for v in range(1, n)]
+    table = spark.createDataFrame(clauses, "clause_id long, weight double, literals array<struct<variable_id:long,positive:boolean>>")
+    assert dict(improve(table, str(tmp_path)).collect()) == {v: float(v == 0) for v in range(n)}
+    assert [p.name for p in (tmp_path / "changes").iterdir()] == ["round=0"]
+
+
 @pytest.mark.parametrize("task_unknowns", [100, 3])
 def test_tree_marginals(spark, task_unknowns):
     graph = tree_graph(5)
