@@ -82,3 +82,22 @@ def test_quarantine_covers_rejected_lines(spark, data_root, graph):
     assert G.validate_graph(
         jobs.raw_weights(spark, folder), jobs.raw_variables(spark, folder), jobs.raw_factor_lines(spark, folder)
     ).where("issue = 'malformed_args'").count() == jobs.malformed_factor_lines(spark, folder).count()
+
+
+def test_clean_lines_are_not_brought_together_by_factor(spark):
+    """Lines with an unclean variable drop out by their ids; no window over a factor's arguments sorts all edges."""
+    weights = spark.createDataFrame([(1, False, 0.5)], "weight_id long, is_fixed boolean, weight double")
+    variables = spark.createDataFrame(
+        [(1, False, 0.0), (2, True, 1.0)], "variable_id long, is_evidence boolean, initial_value double"
+    )
+    lines = [(10, 1, "[1, true, 2, false]"), (11, 1, "[1, true, 3, true]"), (12, 9, "[2, true, 3, true]"), (13, 1, "[2, true, 2, true]")]
+    parsed = G.parse_factor_arguments(
+        spark.createDataFrame(lines, "factor_id long, weight_id long, args string").selectExpr("*", "1S as func", "2L as edge_count")
+    )
+    factors, edges, rejected = G.clean_factors(parsed, weights, variables)
+    assert {r["factor_id"] for r in factors.collect()} == {10, 13}
+    assert sorted((r["factor_id"], r["position"], r["variable_id"]) for r in edges.collect()) == [
+        (10, 0, 1), (10, 1, 2), (13, 0, 2), (13, 1, 2)
+    ]
+    assert sorted(map(tuple, rejected.collect())) == [(11, "unclean_variable"), (12, "unclean_weight")]
+    assert "Window" not in edges._jdf.queryExecution().optimizedPlan().toString()
