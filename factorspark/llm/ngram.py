@@ -42,8 +42,8 @@ END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 #: Numbers of what comes before a text's first word, and of words that the model doesn't know.
 BEFORE, UNKNOWN = np.uint64(0), np.uint64(2**64 - 1)
-#: Hashes that share a starting point in a table of them, about.
-BUCKET = 4
+#: Hashes that share a starting point in a table of them, at least.
+BUCKET = 2
 
 
 def tokens_of(words: Words) -> np.ndarray:
@@ -78,6 +78,12 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (mix(keys) % np.uint64(shards)).astype(np.int32)
 
 
+def by_shard(shard: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings each shard together, and where each begins; narrow numbers sort fastest."""
+    sizes = np.bincount(shard, minlength=shards)
+    return np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable"), np.concatenate([[0], np.cumsum(sizes)])
+
+
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different keys in order, a place of each, and which of them each key is."""
     order = np.argsort(keys)
@@ -89,8 +95,8 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ordered[new], order[new], back
 
 
-def _joined(keys: list[np.ndarray]) -> list[np.ndarray]:
-    """The same order in fewer columns: neighbouring ones share a number where their bits fit."""
+def _joined(keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
+    """The same order in fewer columns, and the bits of each key: neighbouring ones share a number where their bits fit."""
     bits = [int(k.max(initial=0)).bit_length() for k in keys]
     columns, used = [keys[0]], bits[0]
     for key, width in zip(keys[1:], bits[1:]):
@@ -100,20 +106,31 @@ def _joined(keys: list[np.ndarray]) -> list[np.ndarray]:
         else:
             columns.append(key)
             used = width
-    return columns
-
-
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Distinct rows of ``keys``, sorted, with their summed counts."""
-    if len(keys) == 1:
-        distinct, places = np.unique(keys[0], return_inverse=True)
-        return distinct, np.bincount(places, np.concatenate(counts), len(distinct)).astype(np.int64)
-    order = np.lexsort(_joined(keys)[::-1])
-    keys, weight = [k[order] for k in keys], np.concatenate(counts)[order]
+    return columns, bits
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
+    """Distinct rows of ``keys``, sorted, with their summed counts; without counts each row counts once."""
+    joined, bits = _joined(keys)
+    if counts is None and len(joined) == 1:  # numbers sort much faster than places
+        rows = np.sort(joined[0])
+        first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])[: len(rows)])
+        n, rows, apart = np.diff(first, append=len(rows)), rows[first], []
+        for width in bits[:0:-1]:
+            apart.insert(0, rows & np.uint64(2**width - 1))
+            rows = rows >> np.uint64(width)
+        return rows, *apart, n
+    order = np.argsort(joined[0]) if len(joined) == 1 else np.lexsort(joined[::-1])
+    ordered = [k[order] for k in joined]
     new = np.ones(len(order), dtype=bool)
-    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in ordered])
     first = np.flatnonzero(new)
-    return *[k[first] for k in keys], np.add.reduceat(weight, first) if len(first) else weight
+    if counts is None:
+        n = np.diff(first, append=len(order))
+    else:
+        weight = np.concatenate(counts)[order]
+        n = np.add.reduceat(weight, first) if len(first) else weight
+    return *[k[order[first]] for k in keys], n
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], at_once: int = 2 * TASK_WORDS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -132,15 +149,29 @@ def _gathered(batches: Iterator[pa.RecordBatch], at_once: int = 2 * TASK_WORDS)
 
 
 def pack_columns(columns: list[np.ndarray]) -> bytes:
-    """Compress columns of numbers; bytes of equal weight lie together, those of small numbers are mostly zero."""
-    return pa.compress(b"".join(
-        np.ascontiguousarray(c, dtype=np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns
-    ), codec="zstd", asbytes=True)
+    """Compress columns of numbers: bytes of equal weight lie together, those that are zero in a whole column are left out.
+
+    The first bytes tell how many each column keeps.
+    """
+    widths = [-(-int(c.max(initial=0)).bit_length() // 8) for c in columns]
+    planes = [
+        np.ascontiguousarray(c, dtype=np.uint64).view(np.uint8).reshape(-1, 8)[:, k].tobytes()
+        for c, width in zip(columns, widths) for k in range(width)
+    ]
+    return bytes(widths) + pa.compress(b"".join(planes), codec="zstd", asbytes=True)
 
 
 def unpack_columns(data: pa.Buffer, rows: int, columns: int) -> list[np.ndarray]:
-    raw = np.frombuffer(pa.decompress(data, rows * columns * 8, codec="zstd"), np.uint8).reshape(columns, 8, rows)
-    return [np.ascontiguousarray(planes.T).view(np.uint64).ravel() for planes in raw]
+    widths = list(data[:columns].to_pybytes())
+    raw = np.frombuffer(pa.decompress(data[columns:], rows * sum(widths), codec="zstd"), np.uint8).reshape(-1, rows)
+    out, at = [], 0
+    for width in widths:
+        column = np.zeros((rows, 8), dtype=np.uint8)
+        for k in range(width):
+            column[:, k] = raw[at + k]
+        out.append(column.view(np.uint64).ravel())
+        at += width
+    return out
 
 
 def save_table(folder: str, name: str, keys: np.ndarray, values: np.ndarray) -> None:
@@ -172,16 +203,20 @@ class Table:
             return out
         bits = (len(self.starts) - 1).bit_length() - 1
         head = (keys >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
-        wanted = (keys >> np.uint64(32 - bits)).astype(np.uint32)
-        at, end, left = self.starts[head].astype(np.int64), self.starts[head + 1], np.arange(len(keys))
-        while len(left := left[at[left] < end[left]]):
-            found = self.hashes[at[left]] == wanted[left]
-            hit, left = left[found], left[~found]
-            out[hit] = self.values[at[hit]]
-            at[left] += 1
+        at, end = self.starts[head].astype(np.int64), self.starts[head + 1].astype(np.int64)
+        place, left = np.full(len(keys), -1), np.flatnonzero(at < end)
+        at, end, wanted = at[left], end[left], (keys[left] >> np.uint64(32 - bits)).astype(np.uint32)
+        while len(left):
+            same = self.hashes[at] == wanted
+            place[left[same]] = at[same]
+            at += 1
+            on = np.flatnonzero(~same & (at < end))
+            left, at, end, wanted = left[on], at[on], end[on], wanted[on]
+        hit = np.flatnonzero(place >= 0)
+        out[hit] = self.values[place[hit]]
         if len(self.large):
             big = np.flatnonzero((out == 255).any(axis=1))
-            out[big] = self.large[np.searchsorted(self.large[:, 0], at[big]), 1:]
+            out[big] = self.large[np.searchsorted(self.large[:, 0], place[big]), 1:]
         return out
 
 
@@ -236,12 +271,10 @@ def _part(rows: int, /, **columns) -> pa.RecordBatch:
 
 
 def _packed(columns: list[np.ndarray], n: np.ndarray, frequent: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Distinct grams and their counts, a row for each shard."""
-    *columns, n = _summed(columns, [n])
+    """Distinct sorted grams and their counts, a row for each shard."""
     context = columns[:-1]
     shard = shard_of(np.where(all_frequent(context, frequent), gram_keys(columns), gram_keys(context)), shards)
-    order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    order, cuts = by_shard(shard, shards)
     for s in np.flatnonzero(np.diff(cuts)).tolist():
         part = order[cuts[s] : cuts[s + 1]]
         # The grams stay sorted by first word: the repeats pack well.
@@ -286,8 +319,10 @@ def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(folder, shards)
         for hashes, sizes in _gathered(batches, 2 * TASK_WORDS // order):
-            columns = grams_of(vocabulary.numbers(hashes), sizes, order)
-            yield from _packed(columns, np.ones(len(hashes), np.int64), frequent, shards)
+            # Ranks among these texts' words take fewer bits than the words' numbers.
+            numbers, ranks = vocabulary.ranked(hashes)
+            *columns, n = _summed(grams_of(ranks, sizes, order))
+            yield from _packed([numbers[c] for c in columns], n, frequent, shards)
 
     def built(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, shard = [], None
@@ -317,7 +352,8 @@ def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
         yield _part(spread.sum(), context=keys[spread].view(np.int64), **dict(zip(("total", "n1", "n2", "n3"), table[spread].T)))
         yield _part(1, **{f"n{k}": [(n == k).sum()] for k in (1, 2, 3, 4)})
         if length > 2:
-            yield from _packed(columns[1:], np.ones(len(n), np.int64), frequent, shards)
+            *shorter, n = _summed(columns[1:])
+            yield from _packed(shorter, n, frequent, shards)
         else:
             followers, before_it = np.unique(columns[1], return_counts=True)
             yield _part(len(followers), shard=np.full(len(followers), -1), context=followers.view(np.int64), total=before_it)
@@ -377,6 +413,12 @@ class Vocabulary:
     def numbers(self, words: np.ndarray) -> np.ndarray:
         return np.where(words == START, BEFORE, self.look_up(words, NUMBERS)[0][:, 0])
 
+    def ranked(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of these words in order, after that of what comes before a text, and each word's place among them."""
+        asked, _, back = distinct(words)
+        numbers, ranks = np.unique(self.numbers(asked), return_inverse=True)
+        return np.insert(numbers, 0, BEFORE), (ranks + 1).astype(np.uint64)[back]
+
 
 class Scorer:
     """A model's arrays, mapped into a worker's memory."""
@@ -387,8 +429,7 @@ class Scorer:
     def look_up(self, keys: np.ndarray, shard: np.ndarray, name: str, width: int) -> np.ndarray:
         """The numbers stored for each key in its shard; zeros for unknown ones."""
         out = np.zeros((len(keys), width), dtype=np.int64)
-        order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(2 * self.model.shards + 1))
+        order, cuts = by_shard(shard, 2 * self.model.shards)
         for s in np.flatnonzero(np.diff(cuts)).tolist():
             if (name, s) not in self.tables:
                 self.tables[name, s] = Table(self.model.folder, f"{name}-{s}", width)
@@ -411,13 +452,15 @@ class Scorer:
             grams = gram_keys([*context, tokens])
             asked, first, back = distinct(grams)
             shard = shard_of(np.where(spread, grams, keys)[first], model.shards)
-            count = self.look_up(asked, shard, f"grams{length}", 1)[back, 0]
+            count = self.look_up(asked, shard, f"grams{length}", 1)[:, 0]
+            taken = np.array([0.0, *model.discounts[length - 2]])
+            kept = np.maximum(count - taken[np.minimum(count, 3)], 0)[back]
             asked, first, back = distinct(keys)
             shard = np.where(spread[first], slot_of(asked, model.shards) + model.shards, shard_of(asked, model.shards))
-            table = self.look_up(asked, shard, f"contexts{length}", 4)[back]
-            taken = np.array([0.0, *model.discounts[length - 2]])
-            above = np.maximum(count - taken[np.minimum(count, 3)], 0) + table[:, 1:] @ taken[1:] * chance
-            chance = np.where(table[:, 0] > 0, above / np.maximum(table[:, 0], 1), chance)
+            table = self.look_up(asked, shard, f"contexts{length}", 4)
+            # Of a context that was never met, nothing is kept and all is left to the shorter one.
+            total, left = np.maximum(table[:, 0], 1), np.where(table[:, 0] > 0, table[:, 1:] @ taken[1:], 1.0)
+            chance = (kept + left[back] * chance) / total[back]
         return chance
 
     def score(self, words: Words) -> dict[str, np.ndarray]:
