@@ -17,7 +17,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorspark.llm.words import pieces, split_words
-from factorspark.llm.workers import map_batches
+from factorspark.llm.workers import kept_between_tasks, map_batches
 
 #: Distinct words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
@@ -210,7 +209,7 @@ class Vocabulary:
         return slots[places]
 
 
-@lru_cache(maxsize=2)
+@kept_between_tasks
 def _vocabulary(content: str) -> Vocabulary:
     return Vocabulary(content)
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from factorspark.llm.storage import map_array, save_array, stored
 from factorspark.operators.ordinal import with_global_ordinal
 from factorspark.llm.words import Words, mix, pieces, split_words
-from factorspark.llm.workers import map_batches
+from factorspark.llm.workers import kept_between_tasks, map_batches
 from factorspark.session import new_run_dir
 
 #: Words that decide a token's chance, itself included.
@@ -476,7 +476,7 @@ class Scorer:
         }
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _scorer(model: NgramModel) -> Scorer:
     return Scorer(model)
 

@@ -31,7 +31,8 @@ LEXICON_SIZE = 5_000
 MIN_DOCUMENTS, MIN_LOG_ODDS = 4, 2.5
 STEM_LENGTHS = range(4, 9)
 WINDOW = 8
-REMEMBERED_WORDS = 1_000_000
+#: Words, and states of the automaton, that a task remembers before it starts afresh.
+REMEMBERED_WORDS, REMEMBERED_STATES = 400_000, 100_000
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 QUOTES = ('"', "“", "”", "„", "«", "»")
 REPORTING = {"said", "says", "wrote", "called", "quote", "quoted", "word", "term"}
@@ -73,6 +74,10 @@ class LexiconAutomaton:
                 self.edits[at] = max(self.edits[at], most)
             (self.stem if entry.endswith("*") else self.word)[at] = number
             self.allowed[at] = most
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all states but the first; those that words need are worked out again."""
         self.states: dict[tuple, int] = {}
         self.nodes: list[dict[int, int]] = []
         self.found: list[tuple[int, int]] = []
@@ -151,6 +156,7 @@ class Scorer:
         self.model = model
         self.automaton = LexiconAutomaton(model.entries)
         self.known: dict[int, tuple[int, int]] = {}
+        self.results: dict[tuple[int, int], tuple[int, int]] = {}  # most words share theirs
 
     def features(self, words: Words) -> np.ndarray:
         """One row a document: kinds of entries met, their log odds, misspelled ones,
@@ -159,13 +165,16 @@ class Scorer:
         distinct, first, places = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
+        if len(self.automaton.nodes) > REMEMBERED_STATES:
+            self.automaton.forget()
         hits = np.zeros(len(distinct), dtype=bool)
         for k, key in enumerate(distinct.tolist()):
             found = self.known.get(key)
             if found is None:
                 i = first[k]
                 word = words.data[words.starts[i] : words.ends[i]].tobytes().decode()
-                found = self.known[key] = self.automaton.match(letters_of(word))
+                found = self.automaton.match(letters_of(word))
+                found = self.known[key] = self.results.setdefault(found, found)
             hits[k] = found[0] >= 0
         where = np.flatnonzero(hits[places])
         rows, offsets = row_of(words.counts)[where], words.offsets

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +19,35 @@ import factorspark
 from factorspark.session import shuffle_partitions
 
 _archives: dict[str, tempfile.TemporaryDirectory] = {}
+#: What this worker keeps between tasks, and the module whose functions it last ran.
+_kept: list[Callable] = []
+_module: str | None = None
+
+
+def kept_between_tasks(function: Callable) -> Callable:
+    """Remember the last result of ``function`` for later tasks, until the worker turns to another module's functions."""
+    _kept.append(lru_cache(maxsize=1)(function))
+    return _kept[-1]
+
+
+def turn_to(module: str) -> None:
+    """Give back the memory that functions of another module have left in this worker.
+
+    Spark uses its workers again for the next steps of a job, so what each step
+    leaves there would add up.
+    """
+    global _module
+    if module == _module:
+        return
+    if _module is not None:
+        for function in _kept:
+            function.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries hold on to freed memory
+        if trim:
+            trim(0)
+    _module = module
 
 
 def send_library(spark: SparkSession) -> None:
@@ -34,7 +66,13 @@ def map_batches(
 ) -> DataFrame:
     """``df.mapInArrow`` with this library at hand in the workers."""
     send_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    module = getattr(function, "func", function).__module__
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn_to(module)
+        return function(batches)
+
+    return df.mapInArrow(run, schema)
 
 
 def key_runs(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
